@@ -195,3 +195,13 @@ def approx_retention(df: DataFrame, grain: str = "M", user: str = USER, ts: str
         F.greatest(F.approx_count_distinct(user, rsd), F.lit(1)).cast("bigint").alias("retained_users")
     )
     return _rates(counts).select("cohort", "period", "retained_users", "cohort_size", "retention_rate")
+
+
+def retention_from_periods(pairs: DataFrame, grain: str = "M", user: str = USER) -> DataFrame:
+    """Retention from a table of (buyer, ``period_start``) pairs, such as the
+    running buyer-month table kept by the stream."""
+    distinct_pairs = pairs.select(user, "period_start").distinct()
+    counts = _with_cohort(distinct_pairs, grain, user).groupBy("cohort", "period").agg(
+        F.count(F.lit(1)).alias("retained_users")
+    )
+    return _rates(counts).select("cohort", "period", "retained_users", "cohort_size", "retention_rate")

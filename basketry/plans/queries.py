@@ -303,3 +303,93 @@ def retention_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_matrix(retention_monthly(spark, data_dir))
 
 
+
+
+# -- landed lines -------------------------------------------------------------
+
+
+def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketry.sources.tables import purchase_drops
+
+    return purchase_drops(spark, data_dir)
+
+
+def parse_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient timestamps of landed lines with a present date field."""
+    from basketry.operators import validation
+
+    return validation.parse_dates(_drops(spark, data_dir))
+
+
+def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line the batch job rejects, with the first reason."""
+    from basketry.operators import validation
+
+    return validation.quarantine(_drops(spark, data_dir))
+
+
+def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unparseable field counts per data column of landed lines."""
+    from basketry.operators import validation
+
+    return validation.missing_value_profile(_drops(spark, data_dir))
+
+
+def late_arrivals_per_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and undated lines per monthly drop."""
+    from basketry.operators import validation
+
+    return validation.late_arrivals(_drops(spark, data_dir))
+
+
+def repeated_lines_across_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeating an earlier landed line, per monthly drop."""
+    from basketry.operators import validation
+
+    return validation.repeated_lines(_drops(spark, data_dir))
+
+
+# -- outputs ------------------------------------------------------------------
+
+
+def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five reports as tables (twice: a rerun replaces them) and
+    return the manifest of the last write."""
+    from basketry.plans.reports import build_reports, write_reports
+    from basketry.session import materialize, scratch_path
+
+    lines = materialize(enriched_lines(spark, data_dir), "cleaned-lines")
+    root = scratch_path(spark, "reports")
+    write_reports(build_reports(lines), root)
+    return write_reports(build_reports(lines), root)
+
+
+def enrich_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines with amounts; the five reports are written from the same rows."""
+    from basketry.plans.reports import build_reports, write_reports
+    from basketry.session import materialize, scratch_path
+
+    lines = materialize(enriched_lines(spark, data_dir), "cleaned-lines")
+    write_reports(build_reports(lines), scratch_path(spark, "reports"))
+    return lines
+
+
+def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines written as a CSV folder (twice, overwriting) and read back."""
+    from basketry.schema import STORED_COLUMNS
+    from basketry.session import scratch_path
+    from basketry.sources.csv import read_exported_csv, write_csv
+
+    path = scratch_path(spark, "cleaned-csv")
+    lines = enriched_lines(spark, data_dir).select(*STORED_COLUMNS)
+    write_csv(lines, path)
+    write_csv(lines, path)
+    return read_exported_csv(spark, path)
+
+
+def stored_table_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored purchases table read back in full from its file table."""
+    from basketry.sources.store import TableTarget, read_table
+    from basketry.sources.tables import table_path
+
+    return read_table(spark, TableTarget(path=table_path(data_dir, "loaded_purchases")))

@@ -310,3 +310,97 @@ SELECT r.segment, r.cohort, r.period, r.retained_users, s.cohort_size,
 FROM retained r JOIN sizes s USING (segment, cohort)
 """
 )
+
+
+# -- landed lines -------------------------------------------------------------
+
+#: Missing-value tokens as a SQL list (the same tokens as basketry.schema).
+_TOKENS = "('', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN {_TOKENS})"
+
+
+def _int(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
+
+
+def _dec(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+def _ts(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?)?') "
+        f"THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END"
+    )
+
+
+_ANY_MISSING = " OR ".join(
+    _missing(c) for c in ("user_id", "item_id", "item_category", "item_price", "quantity", "transaction_date")
+)
+_BAD_NUMBER = " OR ".join(
+    [f"({_int(c)}) IS NULL" for c in ("user_id", "item_id", "quantity")] + [f"({_dec('item_price')}) IS NULL"]
+)
+_REASON = (
+    f"CASE WHEN {_ANY_MISSING} THEN 'missing_field' WHEN {_BAD_NUMBER} THEN 'bad_number' "
+    f"WHEN ({_ts('transaction_date')}) IS NULL THEN 'bad_date' END"
+)
+
+PARSE_TRANSACTION_DATES_SQL = f"""
+SELECT drop_file, line_no, {_ts('transaction_date')} AS transaction_date
+FROM purchase_drops WHERE NOT {_missing('transaction_date')}
+"""
+
+QUARANTINE_INVALID_LINES_SQL = f"""
+SELECT drop_file, line_no, reason, raw_line FROM (
+    SELECT drop_file, line_no, {_REASON} AS reason,
+           concat_ws(',', coalesce(user_id, ''), coalesce(item_id, ''), coalesce(item_category, ''),
+                     coalesce(item_price, ''), coalesce(quantity, ''), coalesce(transaction_date, '')) AS raw_line
+    FROM purchase_drops
+) WHERE reason IS NOT NULL
+"""
+
+
+def _profile_row(c: str, parser: str | None) -> str:
+    bad = f"count(*) FILTER (WHERE NOT {_missing(c)} AND ({parser}) IS NULL)" if parser else "0"
+    return (
+        f"SELECT '{c}' AS column_name, count(*) AS lines, count(*) FILTER (WHERE {_missing(c)}) AS missing, "
+        f"CAST({bad} AS BIGINT) AS unparseable FROM purchase_drops"
+    )
+
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    [
+        _profile_row("user_id", _int("user_id")),
+        _profile_row("item_id", _int("item_id")),
+        _profile_row("item_category", None),
+        _profile_row("item_price", _dec("item_price")),
+        _profile_row("quantity", _int("quantity")),
+        _profile_row("transaction_date", _ts("transaction_date")),
+    ]
+)
+
+_DROP_MONTH = "CAST(regexp_extract(drop_file, '(^|/)([0-9]{4}-[0-9]{2})/[^/]*$', 2) || '-01' AS DATE)"
+
+LATE_ARRIVALS_PER_DROP_SQL = f"""
+SELECT drop_month, count(*) AS lines,
+       count(*) FILTER (WHERE m < drop_month) AS late_lines,
+       count(*) FILTER (WHERE m IS NULL) AS undated_lines
+FROM (
+    SELECT {_DROP_MONTH} AS drop_month,
+           CAST(date_trunc('month', CASE WHEN NOT {_missing('transaction_date')} THEN {_ts('transaction_date')} END) AS DATE) AS m
+    FROM purchase_drops
+) GROUP BY drop_month
+"""
+
+REPEATED_LINES_ACROSS_DROPS_SQL = f"""
+SELECT drop_month, count(*) AS lines, count(*) FILTER (WHERE rn > 1) AS repeated_lines
+FROM (
+    SELECT {_DROP_MONTH} AS drop_month,
+           row_number() OVER (PARTITION BY user_id, item_id, item_category, item_price, quantity, transaction_date
+                              ORDER BY drop_file, line_no) AS rn
+    FROM purchase_drops
+) GROUP BY drop_month
+"""
