@@ -404,3 +404,32 @@ FROM (
     FROM purchase_drops
 ) GROUP BY drop_month
 """
+
+#: Typed landed lines (missing tokens and unparseable text as null).
+TYPED_DROPS_CTE = f"""
+typed AS (
+    SELECT drop_file, line_no,
+           CASE WHEN NOT {_missing('user_id')} THEN {_int('user_id')} END AS user_id,
+           CASE WHEN NOT {_missing('item_id')} THEN {_int('item_id')} END AS item_id,
+           CASE WHEN NOT {_missing('item_category')} THEN item_category END AS item_category,
+           CASE WHEN NOT {_missing('item_price')} THEN {_dec('item_price')} END AS item_price,
+           CASE WHEN NOT {_missing('quantity')} THEN {_int('quantity')} END AS quantity,
+           CASE WHEN NOT {_missing('transaction_date')} THEN {_ts('transaction_date')} END AS transaction_date
+    FROM purchase_drops
+),
+valid AS (
+    SELECT * FROM typed
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND item_category IS NOT NULL
+      AND item_price IS NOT NULL AND quantity IS NOT NULL AND transaction_date IS NOT NULL
+)
+"""
+
+STORED_TABLE_READ_BACK_SQL = "SELECT * FROM loaded_purchases\n"
+
+WRITE_REPORT_TABLES_SQL = f"""
+SELECT 'spend_per_user' AS report, (SELECT count(*) FROM ({SPEND_PER_USER_SQL})) AS row_count
+UNION ALL SELECT 'sales_per_day', (SELECT count(*) FROM ({SALES_PER_DAY_SQL}))
+UNION ALL SELECT 'top_categories', (SELECT count(*) FROM ({TOP_CATEGORIES_SQL}))
+UNION ALL SELECT 'user_segments', (SELECT count(*) FROM ({USER_SEGMENTS_SQL}))
+UNION ALL SELECT 'retention_monthly', (SELECT count(*) FROM ({RETENTION_MONTHLY_SQL}))
+"""
