@@ -7,8 +7,9 @@ exact order statistics are found by selection instead:
    bracket around each wanted rank;
 2. one counting pass proves that the bracket holds the rank
    (``count(x < lo) <= rank < count(x <= hi)``) and measures its size;
-3. only the values inside the bracket - a checked, bounded number - are
-   ordered, as a top-k (``offset`` + ``limit``), never a global sort.
+3. only the values inside the bracket are ordered, grouped as (value,
+   count) pairs - a checked, bounded number, however many rows tie on one
+   value - never a global sort.
 
 A bracket that fails the proof is widened, and one that is too large is
 re-proposed with a finer sketch, so the answer is always exact.
@@ -22,8 +23,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of values ordered in one selection step.
-MAX_SELECTION_ROWS = 1_000_000
+#: Largest number of values (or distinct values in a bracket) ordered in one
+#: selection step.
+MAX_SELECTION_ROWS = 200_000
+
+#: Smallest allowed selection limit: a bracket always spans a few ranks of
+#: safety margin around the wanted ones.
+MIN_SELECTION_ROWS = 64
 
 
 def _clean(values: DataFrame, column: str) -> DataFrame:
@@ -42,6 +48,35 @@ def _select(values: DataFrame, lo: float | None, hi: float | None, offset: int,
     return [r["v"] for r in rows]
 
 
+def _select_grouped(
+    values: DataFrame, lo: float, hi: float, offset: int, k: int, max_groups: int
+) -> list[float] | None:
+    """Values at ranks offset..offset+k-1 within [lo, hi], walking (value, count)
+    groups in value order; None when the bracket holds more than ``max_groups``
+    distinct values. Ties cost one group, however many rows share a value."""
+    v = F.col("v")
+    groups = (
+        values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
+        .groupBy("v")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .orderBy("v")
+        .limit(max_groups + 1)
+        .collect()
+    )
+    if len(groups) > max_groups:
+        return None
+    out: list[float] = []
+    seen = 0
+    for g in groups:
+        first, last = seen, seen + g["c"] - 1
+        for r in range(max(first, offset), min(last, offset + k - 1) + 1):
+            out.append(g["v"])
+        seen = last + 1
+        if len(out) == k:
+            break
+    return out
+
+
 def order_statistics(
     values: DataFrame,
     column: str,
@@ -52,6 +87,7 @@ def order_statistics(
     """For each ``(first, last)`` window of 0-based ranks, the sorted values at
     those ranks among the ``n`` non-null, non-NaN values of ``column``."""
     vals = _clean(values, column)
+    max_selection_rows = max(int(max_selection_rows), MIN_SELECTION_ROWS)
     if n <= max_selection_rows:
         return [_select(vals, None, None, a, b - a + 1) for a, b in windows]
 
@@ -86,10 +122,12 @@ def order_statistics(
                 a, b = windows[j]
                 if below > a or upto <= b:
                     widened[j] = [None if below > a else lo, None if upto <= b else hi]
-                elif upto - below > max_selection_rows:
-                    retry.append(j)
                 else:
-                    results[j] = _select(vals, lo, hi, a - below, b - a + 1)
+                    got = _select_grouped(vals, lo, hi, a - below, b - a + 1, max_selection_rows)
+                    if got is None:
+                        retry.append(j)
+                    else:
+                        results[j] = got
             brackets = {j: br for j, br in widened.items()}
             # A widened bracket that is unbounded on a side is re-proposed with a
             # finer sketch instead of being ordered whole.

@@ -393,3 +393,22 @@ def stored_table_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketry.sources.tables import table_path
 
     return read_table(spark, TableTarget(path=table_path(data_dir, "loaded_purchases")))
+
+
+# -- models -------------------------------------------------------------------
+
+
+def forecast_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales forecast for the 28 days after the last observed day."""
+    from basketry.operators.models import forecast_daily_sales as forecast
+
+    out, _ = forecast(sales.daily_sales(enriched_lines(spark, data_dir)), horizon=28)
+    return out
+
+
+def next_month_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's modelled chance of buying in the month after the data ends."""
+    from basketry.operators.models import next_month_purchase_model as model
+
+    scored, _ = model(enriched_lines(spark, data_dir))
+    return scored

@@ -13,6 +13,10 @@ from basketry.sources.landing import read_landed_lines
 #: Timestamp text written to exported files.
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+#: Text standing for a null field in exported files, so that empty text and
+#: null stay apart (cleaned lines hold no nulls).
+EXPORT_NULL = "\\N"
+
 
 def read_transactions(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """Typed purchase lines of the CSV files under ``root`` matching ``pattern``.
@@ -28,7 +32,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Fields with commas, quotes or surrounding white space are quoted with
     doubled inner quotes, nothing is trimmed, and timestamps are written as
-    ``YYYY-MM-DD HH:MM:SS``.
+    ``YYYY-MM-DD HH:MM:SS``. Nulls are written as ``\\N``.
     """
     (
         df.write.mode("overwrite")
@@ -39,7 +43,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", EXPORT_TIMESTAMP_FORMAT)
-        .option("nullValue", "")
+        .option("nullValue", EXPORT_NULL)
         .csv(path)
     )
 
@@ -54,6 +58,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema=STORED_SCHEMA) -> D
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampNTZFormat", EXPORT_TIMESTAMP_FORMAT)
+        .option("nullValue", EXPORT_NULL)
         .option("mode", "FAILFAST")
         .csv(path)
         .select(*[F.col(f.name) for f in schema.fields])
