@@ -46,6 +46,15 @@ CASES = {
     "retention_yearly": (Q.retention_yearly, S.RETENTION_YEARLY_SQL),
     "retention_by_segment": (Q.retention_by_segment, S.RETENTION_BY_SEGMENT_SQL),
     "cohort_revenue_monthly": (Q.cohort_revenue_monthly, S.COHORT_REVENUE_MONTHLY_SQL),
+    "parse_transaction_dates": (Q.parse_transaction_dates, S.PARSE_TRANSACTION_DATES_SQL),
+    "quarantine_invalid_lines": (Q.quarantine_invalid_lines, S.QUARANTINE_INVALID_LINES_SQL),
+    "missing_value_profile": (Q.missing_value_profile, S.MISSING_VALUE_PROFILE_SQL),
+    "late_arrivals_per_drop": (Q.late_arrivals_per_drop, S.LATE_ARRIVALS_PER_DROP_SQL),
+    "repeated_lines_across_drops": (Q.repeated_lines_across_drops, S.REPEATED_LINES_ACROSS_DROPS_SQL),
+    "stored_table_read_back": (Q.stored_table_read_back, S.STORED_TABLE_READ_BACK_SQL),
+    "write_report_tables": (Q.write_report_tables, S.WRITE_REPORT_TABLES_SQL),
+    "export_cleaned_csv": (Q.export_cleaned_csv, S.LINE_AMOUNTS_SQL),
+    "enrich_and_report": (Q.enrich_and_report, S.LINE_AMOUNTS_SQL),
 }
 
 
@@ -55,7 +64,7 @@ def test_matches_reference_sql(spark, medium_dir, name):
     assert_same_rows(query(spark, medium_dir), sql, medium_dir)
 
 
-@pytest.mark.parametrize("name", ["cleanse_purchases", "retention_monthly", "user_segments", "deduplicate_lines"])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     import os
 

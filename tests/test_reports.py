@@ -110,7 +110,7 @@ def test_other_grains(enriched):
     yearly = sorted(tuple(r)[:4] for r in cohorts.retention(enriched, "Y").collect())
     assert yearly == [(date(2023, 1, 1), 0, 1, 1), (date(2023, 1, 1), 1, 1, 1), (date(2024, 1, 1), 0, 4, 4)]
     quarterly = sorted(tuple(r)[:4] for r in cohorts.retention(enriched, "Q").collect())
-    assert (date(2024, 1, 1), 1, 1, 3) in quarterly
+    assert quarterly == [(date(2023, 10, 1), 0, 1, 1), (date(2023, 10, 1), 1, 1, 1), (date(2024, 1, 1), 0, 4, 4), (date(2024, 1, 1), 1, 1, 4)]
 
 
 def test_new_vs_returning_adds_up(enriched):
