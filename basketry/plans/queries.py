@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from basketry.operators import cleaning, cohorts, sales, segments
 from basketry.schema import AMOUNT, PURCHASE_COLUMNS, SEGMENT_QUANTILES
 from basketry.sources.tables import loaded_purchases, purchase_lines
