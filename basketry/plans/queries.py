@@ -411,3 +411,20 @@ def next_month_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scored, _ = model(enriched_lines(spark, data_dir))
     return scored
+
+
+# -- data quality -------------------------------------------------------------
+
+
+def hot_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers holding more than 1% of the cleaned lines, with their shares."""
+    from basketry.operators.quality import hot_buyers as hot
+
+    return hot(enriched_lines(spark, data_dir), 0.01)
+
+
+def category_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category texts that differ only by Unicode form, white space or case."""
+    from basketry.operators.quality import category_variants
+
+    return category_variants(enriched_lines(spark, data_dir))

@@ -433,3 +433,12 @@ UNION ALL SELECT 'top_categories', (SELECT count(*) FROM ({TOP_CATEGORIES_SQL}))
 UNION ALL SELECT 'user_segments', (SELECT count(*) FROM ({USER_SEGMENTS_SQL}))
 UNION ALL SELECT 'retention_monthly', (SELECT count(*) FROM ({RETENTION_MONTHLY_SQL}))
 """
+
+HOT_BUYERS_SQL = _with_cleaned(
+    """
+, per_user AS (SELECT user_id, count(*) AS lines, sum(total_amount) AS total_spent FROM enriched GROUP BY user_id)
+, totals AS (SELECT sum(lines) AS n, sum(total_spent) AS s FROM per_user)
+SELECT user_id, lines, CAST(lines AS DOUBLE) / n AS line_share, total_spent, total_spent / s AS spend_share
+FROM per_user, totals WHERE lines > 0.01 * n
+"""
+)

@@ -55,6 +55,7 @@ CASES = {
     "write_report_tables": (Q.write_report_tables, S.WRITE_REPORT_TABLES_SQL),
     "export_cleaned_csv": (Q.export_cleaned_csv, S.LINE_AMOUNTS_SQL),
     "enrich_and_report": (Q.enrich_and_report, S.LINE_AMOUNTS_SQL),
+    "hot_buyers": (Q.hot_buyers, S.HOT_BUYERS_SQL),
 }
 
 
