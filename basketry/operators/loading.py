@@ -10,7 +10,9 @@ failure add nothing twice:
 * :func:`new_rows_by_key` - every batch row whose key is not stored yet
   (null-safe key comparison), all copies included.
 
-Both count rows per distinct value with partial aggregation instead of
+The stored side is first cut to the batch's purchase-date range, a filter the
+Parquet scan applies. Both count rows per distinct value with partial
+aggregation instead of
 numbering copies in a window, so a row repeated across a third of the table is
 one row per partition before the shuffle. Copies are re-created by
 :func:`replicate_rows` in bounded chunks spread over tasks.
@@ -23,6 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.schema import TS
 from basketry.session import shuffle_partitions
 
 #: Largest number of copies one generator call emits.
@@ -56,22 +59,51 @@ def _null_safe_on(left: DataFrame, right: DataFrame, columns) -> object:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
-def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def prune_to_batch(batch: DataFrame, stored: DataFrame, column: str | None) -> DataFrame:
+    """Stored rows that can equal a batch row on ``column``: those inside the
+    batch's value range (plus null rows when the batch has nulls).
+
+    One small aggregate over the batch gives the range; the filter on the
+    stored table is pushed to its scan, so on a table appended in arrival order
+    most row groups of older months are skipped instead of read.
+    """
+    if not column or column not in batch.columns or column not in stored.columns:
+        return stored
+    dtype = batch.schema[column].dataType
+    # Bounds travel as text and are cast back to the column's type: exact, and
+    # free of time-zone conversion for zone-less timestamps.
+    row = batch.agg(
+        F.min(column).cast("string").alias("lo"),
+        F.max(column).cast("string").alias("hi"),
+        F.count_if(F.col(column).isNull()).alias("nulls"),
+    ).first()
+    c = F.col(column)
+    keep = F.lit(False)
+    if row["lo"] is not None:
+        keep = keep | c.between(F.lit(row["lo"]).cast(dtype), F.lit(row["hi"]).cast(dtype))
+    if row["nulls"]:
+        keep = keep | c.isNull()
+    return stored.where(keep)
+
+
+def new_rows(batch: DataFrame, stored: DataFrame, prune_column: str | None = TS) -> DataFrame:
     """Batch rows not yet stored, as a multiset difference over all columns."""
     cols = batch.columns
+    stored = prune_to_batch(batch, stored.select(*cols), prune_column)
     a = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
-    b = stored.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_b"))
+    b = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_b"))
     joined = a.join(b, _null_safe_on(a, b, cols), "left").select(
         *[a[c] for c in cols], (a["_a"] - F.coalesce(b["_b"], F.lit(0))).alias("_add")
     )
     return replicate_rows(joined, "_add")
 
 
-def new_rows_by_key(batch: DataFrame, stored: DataFrame, keys) -> DataFrame:
+def new_rows_by_key(batch: DataFrame, stored: DataFrame, keys, prune_column: str | None = TS) -> DataFrame:
     """Batch rows whose key (compared null-safely) is not in the stored table."""
     keys = list(keys)
     cols = batch.columns
     counted = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
-    stored_keys = stored.select(*keys).distinct()
+    pruned = prune_to_batch(batch, stored, prune_column if prune_column in keys else None)
+    stored_keys = pruned.select(*keys).distinct()
     fresh = counted.join(stored_keys, _null_safe_on(counted, stored_keys, keys), "left_anti")
     return replicate_rows(fresh, "_a")
