@@ -1,6 +1,6 @@
 """Cleaning: incomplete rows, z-score outliers and duplicates.
 
-The outlier filters follow the reference semantics exactly:
+The outlier filters follow these semantics exactly:
 
 * the statistic is the population standard deviation (divide by n);
 * the bound is inclusive: a row stays when ``abs((x - mean) / sd) <= threshold``;

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""SQL (DuckDB dialect) stating what the named queries return.
 
 Each constant reads the tables as views named after them (``purchase_lines``,
 ``purchase_drops``, ``loaded_purchases``). The test suite runs them with DuckDB

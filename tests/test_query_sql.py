@@ -1,4 +1,4 @@
-"""Every named query with reference SQL returns what the SQL returns."""
+"""Every named query with result SQL returns what the SQL returns."""
 
 from __future__ import annotations
 
@@ -60,13 +60,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, medium_dir, name):
+def test_matches_sql(spark, medium_dir, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, medium_dir), sql, medium_dir)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_sql_on_odd_rows(spark, data_root, name):
     import os
 
     odd = os.path.join(data_root, "odd")
