@@ -103,10 +103,18 @@ def _scan_bounds(df: DataFrame, column: str, stats: ColumnStats, threshold: floa
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
-def keep_condition(df: DataFrame, column: str, stats: ColumnStats, threshold: float = 3.0) -> Column:
-    """Row predicate of the z-score filter for precomputed statistics."""
+def keep_condition(
+    df: DataFrame, column: str, stats: ColumnStats, threshold: float = 3.0, on_constant: str = "drop"
+) -> Column:
+    """Row predicate of the z-score filter for precomputed statistics.
+
+    With a zero or undefined deviation every z-score is undefined: by default
+    no row is kept; ``on_constant="keep"`` keeps them all instead.
+    """
+    if on_constant not in ("drop", "keep"):
+        raise ValueError("on_constant must be 'drop' or 'keep'")
     if not stats.usable:
-        return F.lit(False)
+        return F.lit(on_constant == "keep" and stats.rows > 0)
     exact = F.abs(zscore(column, stats)) <= F.lit(float(threshold))
     return _scan_bounds(df, column, stats, threshold) & exact
 
@@ -116,25 +124,28 @@ def filter_zscore(
     column: str,
     threshold: float = 3.0,
     stats: ColumnStats | None = None,
+    on_constant: str = "drop",
 ) -> DataFrame:
     """Keep rows whose population z-score on ``column`` is within ``threshold``.
 
     ``df`` should hold complete rows (see :func:`drop_incomplete`); statistics are
-    taken over all of its rows, repeated rows counted each time.
+    taken over all of its rows, repeated rows counted each time. A constant
+    column keeps no row unless ``on_constant="keep"``.
     """
     if threshold < 0:
         raise ValueError("threshold must not be negative")
     stats = stats if stats is not None else column_stats(df, column)
-    return df.where(keep_condition(df, column, stats, threshold))
+    return df.where(keep_condition(df, column, stats, threshold, on_constant))
 
 
-def deduplicate(df: DataFrame, keys=None) -> DataFrame:
+def deduplicate(df: DataFrame, keys=None, order_by=None) -> DataFrame:
     """Remove repeated rows.
 
     Without ``keys``: one copy of each distinct row (null equals null, NaN equals
     NaN, text compared byte for byte). With ``keys``: one row per distinct
-    complete key, chosen deterministically (the smallest row of the key); rows
-    with a null key column are all kept, since their identity is unknown.
+    complete key - the row with the smallest ``order_by`` columns (for example
+    an arrival time), or else the smallest row of the key; rows with a null key
+    column are all kept, since their identity is unknown.
 
     Both forms are hash aggregations with map-side partial aggregation, so a
     key held by a third of all rows collapses before the shuffle.
@@ -148,7 +159,13 @@ def deduplicate(df: DataFrame, keys=None) -> DataFrame:
         has_key = has_key & F.col(k).isNotNull()
     keyed = df.where(has_key)
     if rest:
-        picked = keyed.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_row"))
+        row = F.struct(*[F.col(c) for c in rest])
+        if order_by:
+            order = F.struct(*[F.col(c) for c in order_by], row)
+            chosen = F.min_by(row, order)
+        else:
+            chosen = F.min(row)
+        picked = keyed.groupBy(*keys).agg(chosen.alias("_row"))
         picked = picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
     else:
         picked = keyed.select(*keys).distinct()
@@ -167,12 +184,35 @@ class CleaningStats:
     rows_after_quantity: int
 
 
+def to_timestamps(df: DataFrame, column: str, errors: str = "raise") -> DataFrame:
+    """Parse a text column of ISO dates or date-times into zone-less timestamps.
+
+    ``errors="raise"`` fails on the first present text that does not parse;
+    ``"null"`` turns such text into null; ``"drop"`` removes those rows (null
+    input stays null and is kept in every mode).
+    """
+    from basketry.functions.text import parse_timestamp
+
+    if errors not in ("raise", "null", "drop"):
+        raise ValueError("errors must be 'raise', 'null' or 'drop'")
+    parsed = parse_timestamp(F.col(column))
+    bad = F.col(column).isNotNull() & parsed.isNull()
+    if errors == "raise":
+        sample = df.where(bad).select(column).limit(1).collect()
+        if sample:
+            raise ValueError(f"{column}: cannot parse {sample[0][0]!r} as a date-time")
+    elif errors == "drop":
+        df = df.where(~bad)
+    return df.withColumn(column, parsed)
+
+
 def cleanse(
     df: DataFrame,
     threshold: float = 3.0,
     dedupe: bool = False,
     price: str = PRICE,
     quantity: str = QUANTITY,
+    on_constant: str = "drop",
 ) -> DataFrame:
     """The cleaning step: drop incomplete rows, optionally collapse repeated
     rows, then remove price outliers and then quantity outliers.
@@ -183,8 +223,8 @@ def cleanse(
     complete = drop_incomplete(df)
     if dedupe:
         complete = deduplicate(complete)
-    after_price = filter_zscore(complete, price, threshold)
-    return filter_zscore(after_price, quantity, threshold)
+    after_price = filter_zscore(complete, price, threshold, on_constant=on_constant)
+    return filter_zscore(after_price, quantity, threshold, on_constant=on_constant)
 
 
 def cleaning_stats(

@@ -92,3 +92,30 @@ def test_deduplicate_by_key_keeps_one_row_per_key_and_null_keys(spark):
     keyed = [tuple(r) for r in got if r.user_id == 1]
     assert len(keyed) == 1 and keyed[0] in [tuple(r) for r in rows[:2]]
     assert out.where(F.col("user_id").isNull()).count() == 2
+
+
+def test_constant_column_can_be_kept(spark):
+    df = lines_with(spark, [(5, 1)] * 4)
+    assert cleaning.filter_zscore(df, "item_price", on_constant="keep").count() == 4
+    assert cleaning.filter_zscore(df, "item_price").count() == 0
+
+
+def test_deduplicate_by_key_with_order(spark):
+    from datetime import datetime
+
+    t = datetime(2024, 1, 1)
+    rows = [(1, 1, "late", 9.0, 1, t), (1, 1, "early", 1.0, 5, t)]
+    df = spark.createDataFrame(rows, PURCHASE_SCHEMA)
+    out = cleaning.deduplicate(df, keys=["user_id", "item_id", "transaction_date"], order_by=["item_price"]).collect()
+    assert [r.item_category for r in out] == ["early"]
+
+
+def test_to_timestamps_modes(spark):
+    import pytest
+    from datetime import datetime
+
+    df = spark.createDataFrame([("2024-01-31",), ("2024-02-30 10:00:00",), (None,)], "ts string")
+    with pytest.raises(ValueError):
+        cleaning.to_timestamps(df, "ts")
+    assert [r.ts for r in cleaning.to_timestamps(df, "ts", "null").collect()] == [datetime(2024, 1, 31), None, None]
+    assert cleaning.to_timestamps(df, "ts", "drop").count() == 2
