@@ -11,7 +11,8 @@ Steps, each a Spark job over the whole input:
 5. build the five reports from those rows and overwrite the report tables;
 6. append the cleaned lines to the stored purchases table.
 
-Intermediate tables live under the session's checkpoint folder.
+Intermediate tables live in a run folder under the session's checkpoint
+folder and are removed when the run ends.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from basketry.operators import cleaning, loading, sales, validation
 from basketry.plans.reports import build_reports, write_reports
 from basketry.schema import DROP_FILE, LINE_NO, PURCHASE_COLUMNS, STORED_COLUMNS
-from basketry.session import materialize
+from basketry.session import materialize, run_folder
 from basketry.sources.landing import DEFAULT_PATTERN, read_landed_lines
 from basketry.sources.store import TableTarget, append_table, as_target, overwrite_table, read_table
 
@@ -54,23 +55,30 @@ def run_monthly_job(
     pattern: str = DEFAULT_PATTERN,
     threshold: float = 3.0,
     replay_safe: bool = False,
+    keep_intermediate: bool = False,
 ) -> RunSummary:
-    """Run the whole monthly job; see the module description."""
-    raw = read_landed_lines(spark, landing_root, pattern)
-    classified = materialize(validation.classify_lines(raw), "classified-lines")
-    rejected = classified.where(F.col("reason").isNotNull()).select(DROP_FILE, LINE_NO, "reason", "raw_line")
-    overwrite_table(rejected, as_target(quarantine))
-    valid = classified.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
-    cleaned = materialize(cleaned_batch(valid, threshold), "cleaned-lines")
-    manifest = write_reports(build_reports(cleaned), reports_root)
-    to_append = cleaned.select(*STORED_COLUMNS)
-    if replay_safe:
-        to_append = materialize(loading.new_rows(to_append, read_table(spark, stored)), "new-rows")
-    append_table(to_append, stored)
-    return RunSummary(
-        lines=classified.count(),
-        quarantined=read_table(spark, quarantine).count(),
-        cleaned=cleaned.count(),
-        appended=to_append.count(),
-        manifest=manifest,
-    )
+    """Run the whole monthly job; see the module description.
+
+    Intermediate tables go to a run folder under the checkpoint root that is
+    removed when the run ends, unless ``keep_intermediate``.
+    """
+    with run_folder(spark, "monthly-run", keep=keep_intermediate):
+        raw = read_landed_lines(spark, landing_root, pattern)
+        classified = materialize(validation.classify_lines(raw), "classified-lines")
+        rejected = classified.where(F.col("reason").isNotNull()).select(DROP_FILE, LINE_NO, "reason", "raw_line")
+        overwrite_table(rejected, as_target(quarantine))
+        valid = classified.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
+        cleaned = materialize(cleaned_batch(valid, threshold), "cleaned-lines")
+        manifest = write_reports(build_reports(cleaned), reports_root)
+        to_append = cleaned.select(*STORED_COLUMNS)
+        if replay_safe:
+            to_append = materialize(loading.new_rows(to_append, read_table(spark, stored)), "new-rows")
+        append_table(to_append, stored)
+        summary = RunSummary(
+            lines=classified.count(),
+            quarantined=read_table(spark, quarantine).count(),
+            cleaned=cleaned.count(),
+            appended=to_append.count(),
+            manifest=spark.createDataFrame(manifest.collect(), manifest.schema),
+        )
+    return summary

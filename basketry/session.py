@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+_scope = threading.local()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one job's output."""
-    root = checkpoint_root(spark)
+    """A new, unique folder path for one job's output: under the current run
+    folder (see :func:`run_folder`) or else under the checkpoint root."""
+    root = getattr(_scope, "root", None) or checkpoint_root(spark)
     leaf = f"{name}-{uuid.uuid4().hex[:12]}"
     if "://" in root or root.startswith("file:"):
         return root.rstrip("/") + "/" + leaf
@@ -60,3 +66,32 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created, through the Hadoop file system
+    that Spark itself writes with (local, HDFS or object stores alike)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+@contextmanager
+def run_folder(spark: SparkSession, name: str, keep: bool = False):
+    """Scope for one run's intermediate tables.
+
+    Inside the ``with`` block, :func:`scratch_path` and :func:`materialize`
+    place their folders in a new run folder; on leaving it the run folder is
+    deleted (unless ``keep``), so monthly runs do not pile up copies of their
+    input. DataFrames reading those tables must not be used afterwards.
+    """
+    root = scratch_path(spark, name)
+    previous = getattr(_scope, "root", None)
+    _scope.root = root
+    try:
+        yield root
+    finally:
+        _scope.root = previous
+        if not keep:
+            remove_folder(spark, root)

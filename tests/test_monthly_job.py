@@ -40,3 +40,14 @@ def test_read_transactions_matches_header_names(spark, workdir):
     assert len(rows) == 1
     r = rows[0]
     assert (r.user_id, r.item_id, r.item_category, r.item_price, r.quantity) == (48, 10, "home", 10.0, 3)
+
+
+def test_run_folder_is_removed(spark, workdir):
+    from basketry.session import materialize, run_folder
+
+    with run_folder(spark, "scope-test") as root:
+        df = materialize(spark.range(3), "inside")
+        assert df.count() == 3
+        local = root.replace("file:", "")
+        assert os.path.isdir(local)
+    assert not os.path.exists(local)
