@@ -68,3 +68,55 @@ def category_variants(lines: DataFrame, category: str = CATEGORY, amount: str =
         .where(F.col("_variants") > 1)
         .select("normalized_category", category, "lines", amount)
     )
+
+
+#: Most buyers ranked in one window task of :func:`buyer_concentration`.
+MAX_RANKED_PER_TASK = 200_000
+
+
+def buyer_concentration(
+    lines: DataFrame, tops=(1, 10, 100), user: str = USER, amount: str = AMOUNT, ts: str = "transaction_date"
+) -> DataFrame:
+    """Per calendar month: buyers, sales, lines, and the share of sales and of
+    lines held by the top-N buyers by sales (ties broken by buyer id).
+
+    Lines are reduced to one row per (month, buyer). The top buyers of a month
+    are found in two steps so that no window task ranks more than
+    :data:`MAX_RANKED_PER_TASK` buyers: buyers are spread over salt groups by a
+    hash of their id, each group keeps its own top-N, and the month's top-N is
+    taken from those candidates (the month's top-N is always among them).
+    """
+    tops = sorted(set(int(t) for t in tops))
+    if not tops or tops[0] < 1:
+        raise ValueError("tops must be positive")
+    k = tops[-1]
+    month = F.trunc(F.to_date(F.col(ts)), "month").alias("month")
+    per_buyer = (
+        lines.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+        .groupBy(month, F.col(user))
+        .agg(F.sum(amount).alias("sales"), F.count(F.lit(1)).alias("lines"))
+    )
+    per_month = per_buyer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("sales").alias("total_sales"), F.sum("lines").alias("lines")
+    )
+    largest = per_month.agg(F.max("buyers")).first()[0] or 0
+    salts = max(1, -(-largest // MAX_RANKED_PER_TASK))
+    order = [F.desc("sales"), F.asc(user)]
+    salted = per_buyer.withColumn("_salt", F.pmod(F.xxhash64(F.col(user)), F.lit(salts)))
+    candidates = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("month", "_salt").orderBy(*order))
+    ).where(F.col("_r") <= k)
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
+    shares = ranked.where(F.col("rank") <= k).groupBy("month").agg(
+        *[F.sum(F.when(F.col("rank") <= t, F.col("sales"))).alias(f"_s{t}") for t in tops],
+        *[F.sum(F.when(F.col("rank") <= t, F.col("lines"))).alias(f"_l{t}") for t in tops],
+    )
+    out = per_month.join(shares, "month", "left")
+    return out.select(
+        "month",
+        "buyers",
+        "total_sales",
+        "lines",
+        *[(F.col(f"_s{t}") / F.col("total_sales")).alias(f"top{t}_sales_share") for t in tops],
+        *[(F.col(f"_l{t}") / F.col("lines")).alias(f"top{t}_line_share") for t in tops],
+    )

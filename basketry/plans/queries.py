@@ -428,3 +428,10 @@ def category_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketry.operators.quality import category_variants
 
     return category_variants(enriched_lines(spark, data_dir))
+
+
+def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's sales and lines held by its top 1, 10 and 100 buyers."""
+    from basketry.operators.quality import buyer_concentration as concentration
+
+    return concentration(enriched_lines(spark, data_dir), (1, 10, 100))

@@ -442,3 +442,23 @@ SELECT user_id, lines, CAST(lines AS DOUBLE) / n AS line_share, total_spent, tot
 FROM per_user, totals WHERE lines > 0.01 * n
 """
 )
+
+BUYER_CONCENTRATION_SQL = _with_cleaned(
+    """
+, per_buyer AS (
+    SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, user_id,
+           sum(total_amount) AS sales, count(*) AS lines
+    FROM enriched GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY sales DESC, user_id ASC) AS rank FROM per_buyer
+)
+SELECT month, count(*) AS buyers, sum(sales) AS total_sales, sum(lines) AS lines,
+       sum(sales) FILTER (WHERE rank <= 1) / sum(sales) AS top1_sales_share,
+       sum(sales) FILTER (WHERE rank <= 10) / sum(sales) AS top10_sales_share,
+       sum(sales) FILTER (WHERE rank <= 100) / sum(sales) AS top100_sales_share,
+       CAST(sum(lines) FILTER (WHERE rank <= 1) AS DOUBLE) / sum(lines) AS top1_line_share,
+       CAST(sum(lines) FILTER (WHERE rank <= 10) AS DOUBLE) / sum(lines) AS top10_line_share,
+       CAST(sum(lines) FILTER (WHERE rank <= 100) AS DOUBLE) / sum(lines) AS top100_line_share
+FROM ranked GROUP BY month
+"""
+)

@@ -39,3 +39,17 @@ def test_hot_buyers_shares(spark):
     )
     got = [(r.user_id, r.lines, r.line_share) for r in quality.hot_buyers(df, 0.05).collect()]
     assert got == [(1, 50, 0.5), (2, 49, 0.49)]
+
+
+def test_concentration_salting_keeps_the_exact_top(spark, medium_dir, monkeypatch):
+    from basketry.operators import quality as qmod
+
+    lines = enriched_lines(spark, medium_dir)
+    plain = sorted(map(tuple, qmod.buyer_concentration(lines).collect()))
+    monkeypatch.setattr(qmod, "MAX_RANKED_PER_TASK", 7)
+    salted = sorted(map(tuple, qmod.buyer_concentration(lines).collect()))
+    assert len(plain) == len(salted)
+    for a, b in zip(plain, salted):
+        assert a[:4] == b[:4]
+        for x, y in zip(a[4:], b[4:]):
+            assert abs(x - y) < 1e-12

@@ -56,6 +56,7 @@ CASES = {
     "export_cleaned_csv": (Q.export_cleaned_csv, S.LINE_AMOUNTS_SQL),
     "enrich_and_report": (Q.enrich_and_report, S.LINE_AMOUNTS_SQL),
     "hot_buyers": (Q.hot_buyers, S.HOT_BUYERS_SQL),
+    "buyer_concentration": (Q.buyer_concentration, S.BUYER_CONCENTRATION_SQL),
 }
 
 
