@@ -104,12 +104,21 @@ def user_spend_per_month(df: DataFrame, user: str = USER, ts: str = TS, amount:
 def daily_sales_running_total(df: DataFrame, ts: str = TS, amount: str = AMOUNT) -> DataFrame:
     """Daily sales with cumulative sales to date, ordered by day.
 
-    The running sum is a window over the daily series, which holds one row per
-    calendar day: its size is bounded by the time span, not by the data volume.
+    A two-level prefix sum: month totals get cumulative offsets (one row per
+    month), and days add their running sum within the month - a window
+    partitioned by month - so no window gathers the whole series in one task.
     """
-    daily = daily_sales(df, ts, amount)
-    to_date = Window.orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumn("running_total", F.sum("total_sales").over(to_date)).orderBy(ts)
+    daily = daily_sales(df, ts, amount).withColumn("_month", F.trunc(F.col(ts), "month"))
+    months = daily.groupBy("_month").agg(F.sum("total_sales").alias("_m"))
+    before = Window.orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = months.withColumn("_offset", F.coalesce(F.sum("_m").over(before), F.lit(0.0))).drop("_m")
+    in_month = Window.partitionBy("_month").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = daily.withColumn("_within", F.sum("total_sales").over(in_month))
+    return (
+        running.join(offsets, "_month")
+        .select(ts, "total_sales", (F.col("_offset") + F.col("_within")).alias("running_total"))
+        .orderBy(ts)
+    )
 
 
 def approx_daily_buyers(
