@@ -121,14 +121,23 @@ def daily_sales_running_total(df: DataFrame, ts: str = TS, amount: str = AMOUNT)
     )
 
 
-def approx_daily_buyers(
-    df: DataFrame, user: str = USER, ts: str = TS, amount: str = AMOUNT, rsd: float = 0.01
-) -> DataFrame:
+#: Size of distinct-count sketches: 2**14 buckets, about 0.8% relative
+#: standard error for large counts; small counts are kept as exact hashes.
+SKETCH_LG_K = 14
+
+
+def sketch_count(column: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Approximate distinct count of ``column`` from a mergeable HLL sketch,
+    at least 1. The sketch stays exact (a list of hashes) for small counts."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
+    return F.greatest(estimate, F.lit(1)).cast("bigint")
+
+
+def approx_daily_buyers(df: DataFrame, user: str = USER, ts: str = TS, amount: str = AMOUNT) -> DataFrame:
     """Exact sales and lines and approximate distinct buyers per day.
 
-    Buyers are counted with a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``), which merges partial sketches instead of shuffling (day, buyer)
-    pairs as an exact distinct count must.
+    Buyers are counted with an HLL sketch per day, merged from partial sketches
+    instead of shuffling (day, buyer) pairs as an exact distinct count must.
     """
     df = _amount(df, amount)
     day = F.to_date(F.col(ts)).alias(ts)
@@ -138,7 +147,7 @@ def approx_daily_buyers(
         .agg(
             _amount_sum(amount).alias("total_sales"),
             F.count(F.lit(1)).alias("lines"),
-            F.greatest(F.approx_count_distinct(F.col(user), rsd), F.lit(1)).cast("bigint").alias("buyers"),
+            sketch_count(user).alias("buyers"),
         )
     )
 
