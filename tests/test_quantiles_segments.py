@@ -98,3 +98,17 @@ def test_kmeans_matches_brute_force(spark):
     for i in range(len(values)):
         assert got[i][0] == expect_assign[i]
         assert got[i][1] == pytest.approx(expect_centers[expect_assign[i]])
+
+
+def test_kmeans_query_matches_brute_force_on_tables(spark, medium_dir):
+    from basketry.plans.queries import enriched_lines, kmeans_spend_segments
+
+    totals = {r.user_id: r.total_amount for r in segments.user_totals(enriched_lines(spark, medium_dir)).collect()}
+    users = sorted(totals)
+    values = [totals[u] for u in users]
+    expect_assign, expect_centers = _lloyd(values)
+    got = {r.user_id: (r.cluster, r.center) for r in kmeans_spend_segments(spark, medium_dir).collect()}
+    assert len(got) == len(users)
+    for i, u in enumerate(users):
+        assert got[u][0] == expect_assign[i]
+        assert got[u][1] == pytest.approx(expect_centers[expect_assign[i]], rel=1e-9)
