@@ -83,13 +83,12 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
             print(f"unknown query {args.name!r}; see 'basketry list'", file=sys.stderr)
             return 2
         df = queries[args.name](spark, args.data)
-        writer = df.write.mode("overwrite")
         if args.format == "csv":
             from basketry.sources.csv import write_csv
 
             write_csv(df, args.out)
         else:
-            writer.parquet(args.out)
+            df.write.mode("overwrite").parquet(args.out)
         print(json.dumps({"query": args.name, "out": args.out}))
     return 0
 
