@@ -162,23 +162,29 @@ def kmeans_1d(
     starts = order_statistics(totals, column, [(r, r) for r in ranks], n)
     centers = [float(s[0]) for s in starts]
     x = F.col(column).cast("double")
+    # Rounds read only the value column; it is cached for them (memory, then
+    # disk) and released afterwards. A lost block is recomputed from ``totals``.
+    values = totals.select(x.alias("_x")).where(F.col("_x").isNotNull()).persist()
+    v = F.col("_x")
     sizes: tuple[int, ...] | None = None
-    for rounds in range(1, max_rounds + 1):
-        rows = (
-            totals.where(x.isNotNull())
-            .groupBy(_assign(x, centers).alias("c"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"))
-            .collect()
-        )
-        got = {r["c"]: (r["n"], r["s"]) for r in rows}
-        new_sizes = tuple(got.get(j, (0, 0.0))[0] for j in range(k))
-        new_centers = [got[j][1] / got[j][0] if j in got else centers[j] for j in range(k)]
-        if new_sizes == sizes:
-            break
-        sizes = new_sizes
-        centers = new_centers
-    else:
-        raise RuntimeError(f"k-means did not converge in {max_rounds} rounds")
+    try:
+        for rounds in range(1, max_rounds + 1):
+            rows = (
+                values.groupBy(_assign(v, centers).alias("c"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"))
+                .collect()
+            )
+            got = {r["c"]: (r["n"], r["s"]) for r in rows}
+            new_sizes = tuple(got.get(j, (0, 0.0))[0] for j in range(k))
+            new_centers = [got[j][1] / got[j][0] if j in got else centers[j] for j in range(k)]
+            if new_sizes == sizes:
+                break
+            sizes = new_sizes
+            centers = new_centers
+        else:
+            raise RuntimeError(f"k-means did not converge in {max_rounds} rounds")
+    finally:
+        values.unpersist()
     assigned = _assign(x, centers)
     center_expr = F.element_at(F.array(*[F.lit(c) for c in centers]), assigned + 1)
     out = totals.withColumn("cluster", assigned.cast("bigint")).withColumn("center", center_expr)
