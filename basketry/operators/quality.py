@@ -120,3 +120,16 @@ def buyer_concentration(
         *[(F.col(f"_s{t}") / F.col("total_sales")).alias(f"top{t}_sales_share") for t in tops],
         *[(F.col(f"_l{t}") / F.col("lines")).alias(f"top{t}_line_share") for t in tops],
     )
+
+
+def normalized_category_sales(lines: DataFrame, category: str = CATEGORY, amount: str = AMOUNT) -> DataFrame:
+    """Sales and lines per normalized category (NFC form, trimmed, case folded)
+    with the number of distinct texts merged into each: ``(normalized_category,
+    variants, lines, total_amount)``. Only distinct texts are normalized."""
+    per_text = lines.where(F.col(category).isNotNull()).groupBy(category).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(amount).alias(amount)
+    )
+    keyed = per_text.withColumn("normalized_category", _normalizer()(F.col(category)))
+    return keyed.groupBy("normalized_category").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("lines").alias("lines"), F.sum(amount).alias(amount)
+    )

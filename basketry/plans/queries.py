@@ -435,3 +435,10 @@ def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketry.operators.quality import buyer_concentration as concentration
 
     return concentration(enriched_lines(spark, data_dir), (1, 10, 100))
+
+
+def normalized_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per category after Unicode, white-space and case normalization."""
+    from basketry.operators.quality import normalized_category_sales as normalized
+
+    return normalized(enriched_lines(spark, data_dir))

@@ -53,3 +53,18 @@ def test_concentration_salting_keeps_the_exact_top(spark, medium_dir, monkeypatc
         assert a[:4] == b[:4]
         for x, y in zip(a[4:], b[4:]):
             assert abs(x - y) < 1e-12
+
+
+def test_normalized_category_sales_match_brute_force(spark, medium_dir):
+    lines = enriched_lines(spark, medium_dir)
+    got = {r.normalized_category: (r.variants, r.lines, r.total_amount) for r in quality.normalized_category_sales(lines).collect()}
+    per_text = {r.item_category: (r["n"], r["s"]) for r in lines.groupBy("item_category").agg({"*": "count", "total_amount": "sum"}).withColumnRenamed("count(1)", "n").withColumnRenamed("sum(total_amount)", "s").collect()}
+    expected = defaultdict(lambda: [0, 0, 0.0])
+    for text, (n, s) in per_text.items():
+        e = expected[unicodedata.normalize("NFC", text).strip().casefold()]
+        e[0] += 1
+        e[1] += n
+        e[2] += s
+    assert set(got) == set(expected)
+    for k, (v, n, s) in expected.items():
+        assert got[k][0] == v and got[k][1] == n and abs(got[k][2] - s) <= 1e-6 * max(1.0, abs(s))
