@@ -4,7 +4,7 @@ A library of composable DataFrame operators for shop purchase lines: reading
 landed CSV drops, typing and validating them, cleaning (missing values,
 z-score outliers, optional de-duplication), enrichment with line amounts,
 sales and cohort reports, spend segmentation, loading into a stored table and
-incremental ingest with Structured Streaming.
+incremental ingest with Structured Streaming, and data-quality reports.
 
 Subpackages:
 
@@ -13,6 +13,9 @@ Subpackages:
 * ``operators``  - DataFrame -> DataFrame building blocks.
 * ``plans``      - the monthly batch job, the report set and named queries.
 * ``streaming``  - checkpointed incremental ingest and running aggregates.
+
+Run ``python -m basketry --help`` for the command line (monthly run, ingest,
+named queries).
 """
 
 __version__ = "0.1.0"
