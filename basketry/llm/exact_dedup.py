@@ -25,7 +25,12 @@ from basketry.llm.locators import LOCATOR, with_locator
 from basketry.session import materialize, scratch_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Keyed state on disk; without pre-allocated logs, as each partition has a small store of its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -83,13 +88,15 @@ def find_copies(
     texts = located.select("doc_id", "locator", normalised(F.col("text")).alias("text")).withColumn("digest", digest(F.col("text")))
     arrivals = materialize(texts.select("digest", "doc_id", "locator"), "digests")
     state = scratch_path(spark, "digest-state")
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         stream = spark.readStream.schema(arrivals.schema).parquet(_folder(arrivals))
         remember_digests(stream, state, scratch_path(spark, "digest-checkpoint")).awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     groups = materialize(read_state(spark, state), "digest-groups") if arrivals.head(1) else arrivals.select(
         "digest", F.struct("doc_id", "locator").alias("keep"), F.lit(1).cast("bigint").alias("n"))
 
