@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words a worker remembers; once full, new words are encoded when they occur.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 #: Text bytes handled at a time.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 10_000_000
 #: Marks where words start while a text is cut; texts that contain it are encoded whole.
 CUT = "\ue000"
 WHITE = r"[\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]"
