@@ -30,6 +30,8 @@ SPLIT = regex.compile(
 )
 #: Pieces merged, and ids decoded, by one query; this bounds DuckDB's memory.
 PIECES_PER_QUERY = 40_000
+#: Pieces a worker remembers.
+REMEMBERED_PIECES = 400_000
 IDS_PER_QUERY = 1_000_000
 
 MERGE = """
@@ -101,8 +103,11 @@ class ByteBpe(WordEncoder):
 
     def encode_new(self, texts: list[str]) -> list[bytes]:
         cut = [SPLIT.findall(text) for text in texts]
-        new = list({piece for pieces in cut for piece in pieces})
+        wanted = {piece for pieces in cut for piece in pieces}
+        new = [piece for piece in wanted if piece not in self.pieces]
         ids = dict(zip(new, self.merge(new), strict=True))
+        ids |= {piece: self.pieces[piece] for piece in wanted if piece not in ids}
+        self.pieces.update((piece, ids[piece]) for piece in new[: max(REMEMBERED_PIECES - len(self.pieces), 0)])
         return [b"".join([ids[piece] for piece in pieces]) for pieces in cut]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:

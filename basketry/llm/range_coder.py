@@ -36,8 +36,10 @@ class Mixer:
         self.lane = np.arange(lanes)
         self.rows = self.lane * (vocabulary + 1)
         self.base = self.lane << LANE_BITS
-        self.counts = np.ones((lanes, vocabulary), dtype=np.uint32)
-        self.cumulative = np.zeros((lanes, vocabulary + 1), dtype=np.uint32)
+        # Each row starts with its lane's place, so that all rows ascend as one array.
+        self.counts = np.ones((lanes, vocabulary + 1), dtype=np.uint32)
+        self.counts[:, 0] = self.base
+        self.cumulative = np.empty_like(self.counts)
         self.flat = self.cumulative.reshape(-1)
         self.seen: list[np.ndarray] = []
         self.step = 0
@@ -50,13 +52,11 @@ class Mixer:
     def _recount(self) -> None:
         """Bring the order-0 distributions up to date with the ids seen."""
         if self.seen:
-            places = (np.array(self.seen) + self.lane * self.counts.shape[1]).ravel()
+            places = (np.array(self.seen) + self.rows + 1).ravel()
             np.add.at(self.counts.reshape(-1), places, np.uint32(GAIN))
             self.seen = []
-        np.cumsum(self.counts, axis=1, out=self.cumulative[:, 1:])
-        self.cumulative[:, 0] = 0
-        self.cumulative += self.base[:, None].astype(np.uint32)
-        self.total = self.flat[self.rows + self.counts.shape[1]].astype(np.int64) - self.base
+        np.cumsum(self.counts, axis=1, out=self.cumulative)
+        self.total = self.cumulative[:, -1].astype(np.int64) - self.base
 
     def predict(self) -> None:
         """Look up what orders 1 and 2 name next, and the weight of each."""
@@ -105,7 +105,7 @@ class Mixer:
         self.before, self.last = self.last, ids
         self.seen.append(ids)
         self.step += 1
-        if self.step % 2048 == 0 or (self.step >= 32 and self.step & (self.step - 1) == 0):
+        if self.step % 2048 == 0 or (self.step >= 128 and self.step & (self.step - 1) == 0):
             self._recount()
 
 
@@ -125,7 +125,7 @@ def _ready(low: np.ndarray, span: np.ndarray) -> np.ndarray:
 
 
 def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """Code each row of a two-dimensional array of ids as a block of its own."""
+    """Code each row of a two-dimensional array of ids below ``vocabulary`` as a block of its own."""
     lanes, steps = ids.shape
     mixer, columns = Mixer(lanes, vocabulary), np.ascontiguousarray(ids.T.astype(np.int64))
     low, span = np.zeros(lanes, dtype=U), np.full(lanes, ~U(0))

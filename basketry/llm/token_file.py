@@ -1,8 +1,9 @@
 """Token files: range-coded ids of a corpus in document order.
 
 A token file is a folder of Parquet files. Each row holds a run of whole
-documents: their ids and token counts, and the tokens as range-coded blocks,
-each with its number of ids and a CRC-32 of them. Runs are numbered by ``shard``
+documents: their ids and token counts, the token ids that occur in the run, and
+the tokens, as places in that list, in range-coded blocks, each with its length
+and a CRC-32 of its ids. Runs are numbered by ``shard``
 and ``run``; documents ascend by id over all runs. A reader needs only the rows
 of the documents it wants, and a damaged block is noticed when it is read.
 """
@@ -23,33 +24,34 @@ from basketry.llm.token_ids import sliced, word_encoder
 
 BLOCK = pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())])
 FORMAT = (
-    "shard int, run int, vocabulary int, doc_ids array<long>, sizes array<long>, steps int, "
+    "shard int, run int, vocabulary array<int>, doc_ids array<long>, sizes array<long>, steps int, "
     "blocks array<struct<n:int,crc32:long,data:binary>>"
 )
 MIN_BLOCK = 1024
 
 
-def pack_run(ids: np.ndarray, vocabulary: int) -> tuple[int, list[dict]]:
-    """Cut a run of ids into blocks of equal length (the last one padded) and code them."""
+def pack_run(ids: np.ndarray) -> tuple[np.ndarray, int, list[dict]]:
+    """A run's vocabulary, its block length, and its coded blocks (the last one is padded)."""
+    present = np.bincount(ids) > 0
+    vocabulary, place = np.flatnonzero(present), np.cumsum(present) - 1
     steps = int(np.clip(-(-len(ids) // LANES), MIN_BLOCK, MAX_BLOCK))
     rows = np.zeros((-(-len(ids) // steps), steps), dtype="<u4")
-    rows.reshape(-1)[: len(ids)] = ids
+    rows.reshape(-1)[: len(ids)] = place[ids]
     blocks = []
     for at in range(0, len(rows), LANES):
-        coded = encode_blocks(rows[at : at + LANES], vocabulary)
-        for row, data in enumerate(coded, at):
-            n = min(steps, len(ids) - row * steps)
-            blocks.append({"n": n, "crc32": zlib.crc32(rows[row, :n]), "data": data})
-    return steps, blocks
+        for row, data in enumerate(encode_blocks(rows[at : at + LANES], len(vocabulary)), at):
+            own = ids[row * steps : (row + 1) * steps]
+            blocks.append({"n": len(own), "crc32": zlib.crc32(own), "data": data})
+    return vocabulary, steps, blocks
 
 
-def unpack_run(steps: int, blocks: list[dict], vocabulary: int) -> np.ndarray:
+def unpack_run(vocabulary: list[int], steps: int, blocks: list[dict]) -> np.ndarray:
     """The ids of a run; raises ``ValueError`` when a block's checksum differs."""
-    out = [np.zeros(0, dtype="<u4")]
+    known, out = np.array(vocabulary, dtype="<u4"), [np.zeros(0, dtype="<u4")]
     for at in range(0, len(blocks), LANES):
         part = blocks[at : at + LANES]
-        for row, block in zip(decode_blocks([b["data"] for b in part], steps, vocabulary), part, strict=True):
-            ids = np.ascontiguousarray(row[: block["n"]], dtype="<u4")
+        for row, block in zip(decode_blocks([b["data"] for b in part], steps, len(known)), part, strict=True):
+            ids = known[np.minimum(row[: block["n"]], len(known) - 1)]
             if zlib.crc32(ids) != block["crc32"]:
                 raise ValueError("a token block does not match its checksum")
             out.append(ids)
@@ -67,14 +69,13 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        vocabulary = encoder.tokenizer.get_vocab_size()
         runs = (part for batch in batches for part in sliced(batch))
         for run, batch in enumerate(runs):
             ids, offsets = encoder.encode(batch["text"], end_id)
-            steps, blocks = pack_run(ids, vocabulary)
+            vocabulary, steps, blocks = pack_run(ids)
             row = [
                 pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([run], pa.int32()),
-                pa.array([vocabulary], pa.int32()), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                pa.array([vocabulary], pa.list_(pa.int32())), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 pa.array([np.diff(offsets)], pa.list_(pa.int64())), pa.array([steps], pa.int32()), pa.array([blocks], pa.list_(BLOCK)),
             ]
             yield pa.record_batch(row, names=["shard", "run", "vocabulary", "doc_ids", "sizes", "steps", "blocks"])
@@ -101,7 +102,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for at in range(len(batch)):
                 row = {name: batch[name][at].as_py() for name in batch.schema.names}
-                ids = unpack_run(row["steps"], row["blocks"], row["vocabulary"])
+                ids = unpack_run(row["vocabulary"], row["steps"], row["blocks"])
                 ends = np.cumsum([0, *row["sizes"]])
                 own = [ids[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
                 count = len(own)
