@@ -24,8 +24,8 @@ BUCKETS = 1 << 20
 #: Training texts per label; the fit takes this many rows whatever the corpus size.
 FIT_ROWS = {0: 3000, 1: 1500}
 #: A feature needs this many training texts and this much evidence (log ratio times root of its texts).
-MIN_TEXTS, MIN_EVIDENCE = 3, 3.0
-ROUNDS, RATE, PENALTY = 40, 0.05, 1e-3
+MIN_TEXTS, MIN_EVIDENCE = 3, 5.0
+ROUNDS, RATE, PENALTY = 40, 0.05, 3e-2
 #: Characters handled at a time, which bounds memory for very long texts.
 CHUNK = 1_000_000
 MIX, NONE = np.uint64(0x9E3779B97F4A7C15), np.zeros(0, dtype=np.int64)
