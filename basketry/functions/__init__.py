@@ -3,9 +3,6 @@ expressions, so they stay inside whole-stage code generation."""
 
 from basketry.functions.periods import GRAINS, period_offset, period_start
 from basketry.functions.text import (
-    is_date_text,
-    is_decimal_text,
-    is_integer_text,
     is_missing,
     parse_decimal,
     parse_integer,
@@ -16,9 +13,6 @@ __all__ = [
     "GRAINS",
     "period_offset",
     "period_start",
-    "is_date_text",
-    "is_decimal_text",
-    "is_integer_text",
     "is_missing",
     "parse_decimal",
     "parse_integer",

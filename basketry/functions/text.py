@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from basketry.schema import MISSING_TOKENS
 
 #: Optional sign and decimal digits; leading zeros allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 #: Decimal number with optional fraction and exponent ("12", "12.5", ".5", "1e3").
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: YYYY-MM-DD, optionally followed by a space or T and HH:MM:SS with up to six
 #: fraction digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,9 +41,11 @@ def parse_integer(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Double from decimal-number text, or null. "12,50" and "$12.50" give null."""
+    """Double from decimal-number text, or null. "12,50" and "$12.50" give null,
+    and so does a number too large for a double."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -54,18 +56,3 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
-
-
-def is_integer_text(c: Column | str) -> Column:
-    """True when the (present) text parses as a bigint."""
-    return parse_integer(c).isNotNull()
-
-
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the (present) text parses as a decimal number."""
-    return parse_decimal(c).isNotNull()
-
-
-def is_date_text(c: Column | str) -> Column:
-    """True when the (present) text parses as a real calendar date-time."""
-    return parse_timestamp(c).isNotNull()

@@ -95,11 +95,15 @@ def _scan_bounds(df: DataFrame, column: str, stats: ColumnStats, threshold: floa
     lo, hi = lo - slack, hi + slack
     dtype = dict((f.name, f.dataType) for f in df.schema.fields)[column]
     c = F.col(column)
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        limit = 2**62
-        lo_i = max(-limit, math.floor(lo))
-        hi_i = min(limit, math.ceil(hi))
-        return (c >= F.lit(lo_i).cast(dtype)) & (c <= F.lit(hi_i).cast(dtype))
+    bits = {T.LongType: 63, T.IntegerType: 31, T.ShortType: 15, T.ByteType: 7}.get(type(dtype))
+    if bits:
+        # A bound beyond the type's range excludes nothing and is left out.
+        kept = F.lit(True)
+        if math.floor(lo) >= -(2**bits):
+            kept = kept & (c >= F.lit(math.floor(lo)).cast(dtype))
+        if math.ceil(hi) < 2**bits:
+            kept = kept & (c <= F.lit(math.ceil(hi)).cast(dtype))
+        return kept
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 

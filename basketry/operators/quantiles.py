@@ -49,14 +49,14 @@ def _select(values: DataFrame, lo: float | None, hi: float | None, offset: int,
 
 
 def _select_grouped(
-    values: DataFrame, lo: float, hi: float, offset: int, k: int, max_groups: int
+    values: DataFrame, lo: float | None, hi: float | None, offset: int, k: int, max_groups: int
 ) -> list[float] | None:
-    """Values at ranks offset..offset+k-1 within [lo, hi], walking (value, count)
+    """Values at ranks offset..offset+k-1 within [lo, hi] (None: open), walking (value, count)
     groups in value order; None when the bracket holds more than ``max_groups``
     distinct values. Ties cost one group, however many rows share a value."""
     v = F.col("v")
     groups = (
-        values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
+        values.where((v >= F.lit(lo) if lo is not None else F.lit(True)) & (v <= F.lit(hi) if hi is not None else F.lit(True)))
         .groupBy("v")
         .agg(F.count(F.lit(1)).alias("c"))
         .orderBy("v")

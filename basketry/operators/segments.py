@@ -13,6 +13,7 @@ table because the cut points and the labelling both read them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,7 +140,7 @@ def _assign(x, centers):
 
 
 def kmeans_1d(
-    totals: DataFrame, column: str = AMOUNT, k: int = 3, max_rounds: int = 10_000
+    totals: DataFrame, column: str = AMOUNT, k: int = 3
 ) -> tuple[DataFrame, KMeansResult]:
     """Lloyd's k-means on one numeric column, run as Spark aggregations.
 
@@ -168,7 +169,7 @@ def kmeans_1d(
     v = F.col("_x")
     sizes: tuple[int, ...] | None = None
     try:
-        for rounds in range(1, max_rounds + 1):
+        for rounds in count(1):
             rows = (
                 values.groupBy(_assign(v, centers).alias("c"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"))
@@ -181,8 +182,6 @@ def kmeans_1d(
                 break
             sizes = new_sizes
             centers = new_centers
-        else:
-            raise RuntimeError(f"k-means did not converge in {max_rounds} rounds")
     finally:
         values.unpersist()
     assigned = _assign(x, centers)

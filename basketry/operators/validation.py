@@ -63,20 +63,6 @@ def any_missing(columns=PURCHASE_COLUMNS) -> Column:
     return cond
 
 
-def rejection_reason() -> Column:
-    """First rejection reason of a raw line, or null for a valid line."""
-    bad_number = F.lit(False)
-    for c in _INTEGER_FIELDS:
-        bad_number = bad_number | parse_integer(F.col(c)).isNull()
-    bad_number = bad_number | parse_decimal(F.col(PRICE)).isNull()
-    bad_date = parse_timestamp(F.col(TS)).isNull()
-    return (
-        F.when(any_missing(), F.lit(REASON_MISSING))
-        .when(bad_number, F.lit(REASON_NUMBER))
-        .when(bad_date, F.lit(REASON_DATE))
-    )
-
-
 def raw_line_text() -> Column:
     """The six fields joined by commas in file order; a null field is empty."""
     return F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in PURCHASE_COLUMNS])

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, loading, sales, validation
 from basketry.plans.reports import build_reports, write_reports
-from basketry.schema import DROP_FILE, LINE_NO, PURCHASE_COLUMNS, STORED_COLUMNS
+from basketry.schema import DROP_FILE, LINE_NO, PURCHASE_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
 from basketry.session import materialize, run_folder
 from basketry.sources.landing import DEFAULT_PATTERN, read_landed_lines
 from basketry.sources.store import TableTarget, append_table, as_target, overwrite_table, read_table
@@ -46,6 +47,16 @@ def cleaned_batch(valid: DataFrame, threshold: float = 3.0, dedupe: bool = False
     return sales.with_total_amount(cleaning.cleanse(valid.select(*PURCHASE_COLUMNS), threshold, dedupe=dedupe))
 
 
+def stored_rows(spark: SparkSession, stored: TableTarget | str) -> DataFrame:
+    """The stored table, or no rows when no run has written it yet."""
+    try:
+        return read_table(spark, stored)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORED_SCHEMA)
+
+
 def run_monthly_job(
     spark: SparkSession,
     landing_root: str,
@@ -72,7 +83,7 @@ def run_monthly_job(
         manifest = write_reports(build_reports(cleaned), reports_root)
         to_append = cleaned.select(*STORED_COLUMNS)
         if replay_safe:
-            to_append = materialize(loading.new_rows(to_append, read_table(spark, stored)), "new-rows")
+            to_append = materialize(loading.new_rows(to_append, stored_rows(spark, stored)), "new-rows")
         append_table(to_append, stored)
         summary = RunSummary(
             lines=classified.count(),

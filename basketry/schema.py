@@ -45,9 +45,8 @@ RAW_LINE_SCHEMA = T.StructType(
 #: Typed landed lines: identity plus the six typed fields.
 TYPED_LINE_SCHEMA = T.StructType(RAW_LINE_SCHEMA.fields[:2] + PURCHASE_SCHEMA.fields)
 
-#: Field texts that count as a missing value. These are the default
-#: missing-value markers of the pandas CSV reader, which produced the files
-#: this library replaces; matching is exact (case-sensitive, untrimmed).
+#: Field texts that count as a missing value: the default markers of the pandas
+#: CSV reader. Matching is exact (case-sensitive, untrimmed).
 MISSING_TOKENS = (
     "",
     "NA",

@@ -5,17 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.operators.validation import type_lines
 from basketry.schema import PURCHASE_COLUMNS, STORED_SCHEMA
 from basketry.sources.landing import read_landed_lines
 
-#: Timestamp text written to exported files.
-EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Stands for a null field in exported files, so that null and any text stay
+#: apart: U+FFFF is no character and does not occur in text.
+EXPORT_NULL = "\uffff"
 
-#: Text standing for a null field in exported files, so that empty text and
-#: null stay apart (cleaned lines hold no nulls).
-EXPORT_NULL = "\\N"
+#: Rows per exported file. A file may hold line breaks inside fields, so it is
+#: read back by one task.
+EXPORT_FILE_ROWS = 1_000_000
 
 
 def read_transactions(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
@@ -32,17 +34,19 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Fields with commas, quotes or surrounding white space are quoted with
     doubled inner quotes, nothing is trimmed, and timestamps are written as
-    ``YYYY-MM-DD HH:MM:SS``. Nulls are written as ``\\N``.
+    ``YYYY-MM-DD HH:MM:SS``, with a fraction where they have one.
     """
+    times = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if f.dataType == T.TimestampNTZType()}
     (
-        df.write.mode("overwrite")
+        df.withColumns(times)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", EXPORT_FILE_ROWS)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampNTZFormat", EXPORT_TIMESTAMP_FORMAT)
         .option("nullValue", EXPORT_NULL)
         .csv(path)
     )
@@ -57,7 +61,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema=STORED_SCHEMA) -> D
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampNTZFormat", EXPORT_TIMESTAMP_FORMAT)
+        .option("multiLine", "true")
         .option("nullValue", EXPORT_NULL)
         .option("mode", "FAILFAST")
         .csv(path)
