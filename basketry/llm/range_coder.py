@@ -1,11 +1,11 @@
 """Adaptive range coding of token ids with mixed context predictions.
 
 Ids are coded in blocks that share nothing, so any block can be decoded alone.
-Within a block three models predict the next id. Order 0 is the distribution of
-the ids seen so far. Orders 1 and 2 name the id that last followed the same one
-or two ids. Each named id gets extra weight in the distribution according to how
-often predictions of that order and confidence have come true in the block, and
-the id is coded with its share of the whole. The decoder follows the same steps.
+Within a block three models predict the next id. Orders 2 and 1 name the id that
+last followed the same two ids or the same one. Order 0 is the distribution of the
+ids seen so far. The models share the range: the one or two named ids get as much
+of it as names of the same standing have earned by coming true in this block, and
+order 0 divides the rest. The decoder follows the same steps.
 
 All blocks of a batch advance together, one id at a time, as lanes of numpy
 arrays; the cost of a step is shared by hundreds of blocks.
@@ -13,163 +13,175 @@ arrays; the cost of a step is shared by hundreds of blocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-#: Blocks coded together. Their order-0 distributions take 4 bytes per block and vocabulary entry.
-LANES = 512
-#: What one occurrence adds to an id's order-0 frequency, which starts at 1.
-GAIN = 16
-#: Contexts remembered per order and block, and confidence levels of a prediction.
-CONTEXTS, LEVELS = 4096, 8
-#: Room of one lane in the shared array of cumulative frequencies.
-LANE_BITS = 20
+#: Blocks coded together at most, and the places in their order-0 distributions, which bound memory.
+LANES, PLACES = 512, 1 << 23
+#: Contexts remembered per order and block, and how often in a row a name came true, up to a limit.
+CONTEXTS, STANDINGS = 1 << 12, 8
+#: A name's share is kept in 16 bits, moves by a sixteenth of the way, and stays between these.
+LEAST, MOST, PACE = 1 << 10, 62 << 10, 4
+#: Bits in which the models' shares are coded.
+SHARE_BITS = 12
 MAX_BLOCK = 16_384
 
 U = np.uint64
-TOP, BOTTOM, WORD = U(1 << 48), U(1 << 32), U(16)
+WORD, MASK, LOW = U(32), U(0xFFFFFFFF), U(1 << 32)
+
+
+def lanes(vocabulary: int) -> int:
+    """How many blocks of ids below ``vocabulary`` are coded together."""
+    return max(1, min(LANES, PLACES >> place_bits(vocabulary)))
+
+
+def place_bits(vocabulary: int) -> int:
+    """Order 0 gives each id one place at least of two to this power."""
+    return max(12, int(vocabulary).bit_length() + 1)
+
+
+def _stretches(steps: int) -> Iterator[tuple[int, int]]:
+    """Runs of steps with one order-0 distribution, short ones first."""
+    start, end = 0, 128
+    while start < steps:
+        yield start, min(end, steps)
+        start, end = end, min(4 * end, end + 4096)
 
 
 class Mixer:
-    """Predictions of all lanes for their next id."""
-
-    def __init__(self, lanes: int, vocabulary: int):
-        self.lane = np.arange(lanes)
-        self.rows = self.lane * (vocabulary + 1)
-        self.base = self.lane << LANE_BITS
-        # Each row starts with its lane's place, so that all rows ascend as one array.
-        self.counts = np.ones((lanes, vocabulary + 1), dtype=np.uint32)
-        self.counts[:, 0] = self.base
-        self.cumulative = np.empty_like(self.counts)
-        self.flat = self.cumulative.reshape(-1)
-        self.seen: list[np.ndarray] = []
-        self.step = 0
-        self.last, self.before = np.zeros(lanes, dtype=np.int64), np.zeros(lanes, dtype=np.int64)
-        self.tables = [np.zeros(lanes * CONTEXTS, dtype=np.int64) for _ in range(2)]
-        self.hits = [np.ones(lanes * LEVELS, dtype=np.int64) for _ in range(2)]
-        self.misses = [np.full(lanes * LEVELS, 2, dtype=np.int64) for _ in range(2)]
-        self._recount()
-
-    def _recount(self) -> None:
-        """Bring the order-0 distributions up to date with the ids seen."""
-        if self.seen:
-            places = (np.array(self.seen) + self.rows + 1).ravel()
-            np.add.at(self.counts.reshape(-1), places, np.uint32(GAIN))
-            self.seen = []
-        np.cumsum(self.counts, axis=1, out=self.cumulative)
-        self.total = self.cumulative[:, -1].astype(np.int64) - self.base
+    """Predictions of all lanes for their next id; row 0 of each pair is order 1, row 1 order 2."""
+
+    def __init__(self, count: int, vocabulary: int):
+        self.bits = place_bits(vocabulary)
+        self.total_bits = U(self.bits + SHARE_BITS)
+        self.vocabulary = vocabulary
+        self.rows = np.arange(count) * (vocabulary + 1)
+        self.counts = np.zeros((count, vocabulary), dtype=np.int64)
+        pair = np.arange(2 * count).reshape(2, count)
+        self.contexts, self.standings = pair * CONTEXTS, pair * STANDINGS
+        self.names = np.zeros(2 * count * CONTEXTS, dtype=np.int32)
+        self.earned = np.full(2 * count * STANDINGS, 1 << 14, dtype=np.int32)
+        self.last = np.zeros(count, dtype=np.int64)
+        self.context = np.zeros((2, count), dtype=np.int64)
+
+    def recount(self, seen: np.ndarray) -> np.ndarray:
+        """Take in the ids of a stretch (a row per step) and return the places per lane and id."""
+        where = (seen + np.arange(len(self.rows)) * self.vocabulary).ravel()
+        self.counts += np.bincount(where, minlength=self.counts.size).reshape(self.counts.shape)
+        free = (1 << self.bits) - self.vocabulary
+        places = self.counts * free // max(int(self.counts[0].sum()), 1) + 1
+        places[:, 0] += (1 << self.bits) - places.sum(axis=1)
+        ends = np.zeros((len(places), self.vocabulary + 1), dtype=np.int32)
+        np.cumsum(places, axis=1, out=ends[:, 1:])
+        self.ends = ends.reshape(-1)
+        return places
 
     def predict(self) -> None:
-        """Look up what orders 1 and 2 name next, and the weight of each."""
-        first = self.lane * CONTEXTS + (self.last * 40503 >> 4) % CONTEXTS
-        second = self.lane * CONTEXTS + ((self.last * 40503 + self.before * 30011) >> 5) % CONTEXTS
-        self.places = (first, second)
-        self.named, self.levels, self.weights = [], [], []
-        for order, place in enumerate(self.places):
-            entry = self.tables[order][place]
-            level = self.lane * LEVELS + (entry & (LEVELS - 1))
-            self.named.append(entry >> 3)
-            self.levels.append(level)
-            self.weights.append(self.total * np.minimum(self.hits[order][level], 64 * self.misses[order][level]) // self.misses[order][level])
-        self.whole = self.total + self.weights[0] + self.weights[1]
+        """Look up the named ids and divide the range between the models."""
+        self.at = self.contexts + self.context
+        entry = self.names[self.at]
+        self.named, self.run = entry >> 3, entry & (STANDINGS - 1)
+        self.standing = self.standings + self.run
+        self.trust = self.earned[self.standing]
+        self.second = self.trust[1] >> (16 - SHARE_BITS)
+        rest = (1 << SHARE_BITS) - self.second
+        self.first = rest * self.trust[0] >> 16
+        self.rest = (rest - self.first).astype(np.int64)
+        self.both = self.first + self.second
 
     def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's id starts in its mixed distribution, and its share."""
+        """Where each lane's id starts in the range, and its size there."""
+        self.right = right = self.named == ids
         at = self.rows + ids
-        start = self.flat[at].astype(np.int64)
-        size = self.flat[at + 1] - start
-        start -= self.base
-        for named, weight in zip(self.named, self.weights, strict=True):
-            start += weight * (named < ids)
-            size += weight * (named == ids)
-        return start, size
-
-    def find(self, target: np.ndarray) -> np.ndarray:
-        """The id whose share holds ``target`` in each lane."""
-        shares = [self.share(named) for named in self.named]
-        rest = target.copy()
-        for (start, size), named, weight in zip(shares, self.named, self.weights, strict=True):
-            rest -= weight * (target >= start + size)
-        ids = np.searchsorted(self.flat, (np.clip(rest, 0, self.total - 1) + self.base).astype(np.uint32), side="right") - 1 - self.rows
-        for (start, size), named in zip(shares, self.named, strict=True):
-            ids = np.where((target >= start) & (target < start + size), named, ids)
-        return ids
+        start = self.ends[at]
+        size = (self.ends[at + 1] - start) * self.rest
+        start = start * self.rest + (self.both.astype(np.int64) << self.bits)
+        named = (right[0] * self.first + right[1] * self.second).astype(np.int64) << self.bits
+        hit = named > 0
+        begin = np.where(right[1], 0, self.second).astype(np.int64) << self.bits
+        return np.where(hit, begin, start).view(U), np.where(hit, named, size).view(U)
+
+    def find(self, target: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The id that holds ``target`` in each lane; ``owners`` names the id of every order-0 place."""
+        beyond = target - (self.both.astype(np.int64) << self.bits)
+        place = np.maximum(beyond / self.rest, 0).astype(np.int64)
+        ids = owners[np.arange(len(place)), place]
+        ids = np.where(beyond < 0, self.named[0], ids)
+        return np.where(target < self.second.astype(np.int64) << self.bits, self.named[1], ids).astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
-        """Adapt to the ids that came."""
-        for order, place in enumerate(self.places):
-            right = self.named[order] == ids
-            self.hits[order][self.levels[order]] += right
-            self.misses[order][self.levels[order]] += ~right
-            level = self.levels[order] & (LEVELS - 1)
-            self.tables[order][place] = (ids << 3) | np.where(right, np.minimum(level + 1, LEVELS - 1), 0)
-        self.before, self.last = self.last, ids
-        self.seen.append(ids)
-        self.step += 1
-        if self.step % 2048 == 0 or (self.step >= 128 and self.step & (self.step - 1) == 0):
-            self._recount()
-
-
-def _narrow(low: np.ndarray, span: np.ndarray, start: np.ndarray, size: np.ndarray, unit: np.ndarray) -> None:
-    """Take the part of each lane's interval that belongs to its id."""
-    low += start.astype(U) * unit
-    np.multiply(size.astype(U), unit, out=span)
-
-
-def _ready(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Lanes whose leading 16 bits are settled, or must be settled to keep precision."""
-    settled = (low ^ (low + span)) < TOP
-    short = ~settled & (span < BOTTOM)
-    if short.any():
-        span[short] = (~low[short] + U(1)) & (BOTTOM - U(1))
-    return np.flatnonzero(settled | short)
+        """Adapt to the ids that came, after :meth:`share` was asked for them."""
+        goal = self.right * np.int32(MOST - LEAST) + np.int32(LEAST)
+        self.earned[self.standing] = self.trust + (goal - self.trust >> PACE)
+        self.names[self.at] = (ids << 3) | self.right * np.minimum(self.run + 1, STANDINGS - 1)
+        own = ids * 40503
+        self.context[0] = own >> 4
+        self.context[1] = own + self.last * 30011 >> 5
+        self.context &= CONTEXTS - 1
+        self.last = ids
 
 
 def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     """Code each row of a two-dimensional array of ids below ``vocabulary`` as a block of its own."""
-    lanes, steps = ids.shape
-    mixer, columns = Mixer(lanes, vocabulary), np.ascontiguousarray(ids.T.astype(np.int64))
-    low, span = np.zeros(lanes, dtype=U), np.full(lanes, ~U(0))
-    room = 2 * steps + 8
-    words, used = np.zeros((lanes, room), dtype="<u2"), np.zeros(lanes, dtype=np.int64)
-    for column in columns:
-        mixer.predict()
-        start, size = mixer.share(column)
-        _narrow(low, span, start, size, span // mixer.whole.astype(U))
-        while len(out := _ready(low, span)):
-            words[out, used[out]] = low[out] >> U(48)
-            used[out] += 1
-            low[out] <<= WORD
-            span[out] <<= WORD
-        mixer.learn(column)
-    for shift in (48, 32, 16, 0):
-        words[np.arange(lanes), used] = (low >> U(shift)) & U(0xFFFF)
+    count, steps = ids.shape
+    mixer, columns = Mixer(count, vocabulary), np.ascontiguousarray(ids.T.astype(np.int64))
+    low, span = np.zeros(count, dtype=U), np.full(count, ~U(0))
+    # Words hold carries above their 32 bits until the end; the first word only takes a carry.
+    words, used = np.zeros((count, steps + 4), dtype=U), np.zeros(count, dtype=np.int64)
+    seen = columns[:0]
+    for begin, end in _stretches(steps):
+        mixer.recount(seen)
+        seen = columns[begin:end]
+        for column in seen:
+            mixer.predict()
+            start, size = mixer.share(column)
+            unit = span >> mixer.total_bits
+            start *= unit
+            low += start
+            carried = np.flatnonzero(low < start)
+            words[carried, used[carried]] += U(1)
+            span = size * unit
+            short = np.flatnonzero(span < LOW)
+            used[short] += 1
+            words[short, used[short]] = low[short] >> WORD
+            low[short] <<= WORD
+            span[short] <<= WORD
+            mixer.learn(column)
+    for word in (low >> WORD, low & MASK):
         used += 1
-    return [row[:n].tobytes() for row, n in zip(words, used, strict=True)]
+        words[np.arange(count), used] = word
+    while (carry := words >> WORD).any():
+        words &= MASK
+        words[:, :-1] += carry[:, 1:]
+    return [row[1 : n + 1].astype("<u4").tobytes() for row, n in zip(words, used, strict=True)]
 
 
 def decode_blocks(blocks: list[bytes], steps: int, vocabulary: int) -> np.ndarray:
     """The ids of blocks of ``steps`` ids each, one row per block."""
-    lanes = len(blocks)
-    mixer, ids = Mixer(lanes, vocabulary), np.empty((steps, lanes), dtype=np.uint32)
-    words = np.zeros((lanes, max(map(len, blocks)) // 2 + 8), dtype=U)
+    count = len(blocks)
+    mixer, ids = Mixer(count, vocabulary), np.empty((steps, count), dtype=np.int64)
+    words = np.zeros((count, max(steps + 4, max(map(len, blocks)) // 4)), dtype="<u4")
     for row, block in zip(words, blocks, strict=True):
-        row[: len(block) // 2] = np.frombuffer(block, dtype="<u2")
-    low, span, code = np.zeros(lanes, dtype=U), np.full(lanes, ~U(0)), np.zeros(lanes, dtype=U)
-    for i in range(4):
-        code = (code << WORD) | words[:, i]
-    used = np.full(lanes, 4)
-    for step in range(steps):
-        mixer.predict()
-        unit = span // mixer.whole.astype(U)
-        target = np.minimum((code - low) // unit, (mixer.whole - 1).astype(U)).astype(np.int64)
-        column = mixer.find(target)
-        start, size = mixer.share(column)
-        _narrow(low, span, start, size, unit)
-        while len(out := _ready(low, span)):
-            code[out] = (code[out] << WORD) | words[out, used[out]]
-            used[out] += 1
-            low[out] <<= WORD
-            span[out] <<= WORD
-        mixer.learn(column)
-        ids[step] = column
+        row[: len(block) // 4] = np.frombuffer(block, dtype="<u4")
+    code, span = words[:, 0].astype(U) << WORD | words[:, 1], np.full(count, ~U(0))
+    used, most = np.full(count, 2), (1 << int(mixer.total_bits)) - 1
+    every = np.tile(np.arange(vocabulary, dtype=np.int32), count)
+    seen = ids[:0]
+    for begin, end in _stretches(steps):
+        owners = np.repeat(every, mixer.recount(seen).ravel()).reshape(count, -1)
+        seen = ids[begin:end]
+        for step in range(begin, end):
+            mixer.predict()
+            unit = span >> mixer.total_bits
+            target = np.minimum(code // unit, U(most)).view(np.int64)
+            column = ids[step] = mixer.find(target, owners)
+            start, size = mixer.share(column)
+            code -= start * unit
+            span = size * unit
+            short = np.flatnonzero(span < LOW)
+            code[short] = code[short] << WORD | words[short, used[short]]
+            span[short] <<= WORD
+            used[short] += 1
+            mixer.learn(column)
     return ids.T

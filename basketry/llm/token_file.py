@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.range_coder import LANES, MAX_BLOCK, decode_blocks, encode_blocks
+from basketry.llm.range_coder import MAX_BLOCK, decode_blocks, encode_blocks, lanes
 from basketry.llm.token_ids import sliced, word_encoder
 
 BLOCK = pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())])
@@ -34,12 +34,13 @@ def pack_run(ids: np.ndarray) -> tuple[np.ndarray, int, list[dict]]:
     """A run's vocabulary, its block length, and its coded blocks (the last one is padded)."""
     present = np.bincount(ids) > 0
     vocabulary, place = np.flatnonzero(present), np.cumsum(present) - 1
-    steps = int(np.clip(-(-len(ids) // LANES), MIN_BLOCK, MAX_BLOCK))
+    together = lanes(len(vocabulary))
+    steps = int(np.clip(-(-len(ids) // together), MIN_BLOCK, MAX_BLOCK))
     rows = np.zeros((-(-len(ids) // steps), steps), dtype="<u4")
     rows.reshape(-1)[: len(ids)] = place[ids]
     blocks = []
-    for at in range(0, len(rows), LANES):
-        for row, data in enumerate(encode_blocks(rows[at : at + LANES], len(vocabulary)), at):
+    for at in range(0, len(rows), together):
+        for row, data in enumerate(encode_blocks(rows[at : at + together], len(vocabulary)), at):
             own = ids[row * steps : (row + 1) * steps]
             blocks.append({"n": len(own), "crc32": zlib.crc32(own), "data": data})
     return vocabulary, steps, blocks
@@ -48,8 +49,9 @@ def pack_run(ids: np.ndarray) -> tuple[np.ndarray, int, list[dict]]:
 def unpack_run(vocabulary: list[int], steps: int, blocks: list[dict]) -> np.ndarray:
     """The ids of a run; raises ``ValueError`` when a block's checksum differs."""
     known, out = np.array(vocabulary, dtype="<u4"), [np.zeros(0, dtype="<u4")]
-    for at in range(0, len(blocks), LANES):
-        part = blocks[at : at + LANES]
+    together = lanes(len(known))
+    for at in range(0, len(blocks), together):
+        part = blocks[at : at + together]
         for row, block in zip(decode_blocks([b["data"] for b in part], steps, len(known)), part, strict=True):
             ids = known[np.minimum(row[: block["n"]], len(known) - 1)]
             if zlib.crc32(ids) != block["crc32"]:
