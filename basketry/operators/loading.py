@@ -107,3 +107,35 @@ def new_rows_by_key(batch: DataFrame, stored: DataFrame, keys, prune_column: str
     stored_keys = pruned.select(*keys).distinct()
     fresh = counted.join(stored_keys, _null_safe_on(counted, stored_keys, keys), "left_anti")
     return replicate_rows(fresh, "_a")
+
+
+def restate_months(stored: DataFrame, batch: DataFrame, months, ts: str = TS) -> DataFrame:
+    """The stored table with the rows of ``months`` (first days) replaced by the batch's.
+
+    Other months and rows without a date stay as they are. Both sides are filtered
+    by ranges of ``ts`` that reach their scans; nothing is shuffled.
+    """
+    inside = F.lit(False)
+    for month in months:
+        start = F.lit(str(month)).cast("date")
+        inside = inside | ((F.col(ts) >= start.cast("timestamp_ntz")) & (F.col(ts) < F.add_months(start, 1).cast("timestamp_ntz")))
+    return stored.where(~F.coalesce(inside, F.lit(False))).unionByName(batch.where(inside).select(*stored.columns))
+
+
+def reconcile(batch: DataFrame, stored: DataFrame, ts: str = TS) -> DataFrame:
+    """Per month of ``ts``: lines of the batch, rows of the stored table, and how many
+    of them match, were never stored, or are surplus.
+
+    Of a distinct row held ``a`` times by the batch and ``b`` times by the table,
+    ``min(a, b)`` copies match. Rows are equal when all columns are, nulls and NaN
+    included. Both sides go through one aggregation, which counts copies before
+    the shuffle, instead of a join.
+    """
+    cols = batch.columns
+    sides = batch.withColumn("_side", F.lit(1)).unionByName(stored.select(*cols).withColumn("_side", F.lit(2)))
+    copies = sides.groupBy(*cols).agg(F.count_if(F.col("_side") == 1).alias("a"), F.count_if(F.col("_side") == 2).alias("b"))
+    return copies.groupBy(F.trunc(F.to_date(ts), "month").alias("month")).agg(
+        F.sum("a").alias("batch_lines"), F.sum("b").alias("stored_rows"), F.sum(F.least("a", "b")).alias("matched_rows"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("unstored_lines"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("surplus_rows"),
+    )

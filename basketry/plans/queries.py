@@ -172,7 +172,9 @@ def _cut_row(spark: SparkSession, cuts: segments.Cutpoints) -> DataFrame:
 
 def spend_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 0.33 and 0.66 quantiles of per-buyer spend."""
-    totals = segments.user_totals(enriched_lines(spark, data_dir))
+    from basketry.session import materialize
+
+    totals = materialize(segments.user_totals(enriched_lines(spark, data_dir)), "user-totals")
     return _cut_row(spark, segments.spend_cutpoints(totals, AMOUNT, SEGMENT_QUANTILES))
 
 
@@ -352,15 +354,12 @@ def repeated_lines_across_drops(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five reports as tables (twice: a rerun replaces them) and
-    return the manifest of the last write."""
+    """Write the five reports as tables, replacing earlier ones, and return the manifest."""
     from basketry.plans.reports import build_reports, write_reports
     from basketry.session import materialize, scratch_path
 
     lines = materialize(enriched_lines(spark, data_dir), "cleaned-lines")
-    root = scratch_path(spark, "reports")
-    write_reports(build_reports(lines), root)
-    return write_reports(build_reports(lines), root)
+    return write_reports(build_reports(lines), scratch_path(spark, "reports"))
 
 
 def enrich_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +373,7 @@ def enrich_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines written as a CSV folder (twice, overwriting) and read back."""
+    """Cleaned lines written as a CSV folder and read back."""
     from basketry.schema import STORED_COLUMNS
     from basketry.session import scratch_path
     from basketry.sources.csv import read_exported_csv, write_csv
@@ -382,7 +381,6 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "cleaned-csv")
     lines = enriched_lines(spark, data_dir).select(*STORED_COLUMNS)
     write_csv(lines, path)
-    write_csv(lines, path)
     return read_exported_csv(spark, path)
 
 
@@ -394,6 +392,57 @@ def stored_table_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, TableTarget(path=table_path(data_dir, "loaded_purchases")))
 
 
+def reports_from_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five reports over everything loaded so far, written as tables and read back as one.
+
+    Stored amounts are taken as they are and rows appended twice count twice. A
+    missing amount adds nothing; a row without a buyer, date or category is left
+    out of the reports that need it.
+    """
+    from basketry.plans.reports import build_reports, one_table, write_reports
+    from basketry.session import scratch_path
+
+    root = scratch_path(spark, "stored-table-reports")
+    write_reports(build_reports(loaded_purchases(spark, data_dir)), root)
+    return one_table(spark, root)
+
+
+def reconcile_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, which cleaned lines never reached the stored table and which stored rows are surplus."""
+    from basketry.operators.loading import reconcile
+
+    return reconcile(enriched_lines(spark, data_dir), loaded_purchases(spark, data_dir))
+
+
+#: Months whose lines were corrected at the source after they had been loaded.
+RESTATED_MONTHS = ("2023-03-01", "2023-04-01")
+
+
+def restate_stored_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after the corrected months were loaded anew, written as its next version."""
+    from basketry.operators.loading import restate_months
+    from basketry.session import materialize
+
+    return materialize(restate_months(loaded_purchases(spark, data_dir), enriched_lines(spark, data_dir), RESTATED_MONTHS), "restated-table")
+
+
+# -- buyers -------------------------------------------------------------------
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and spend."""
+    from basketry.operators.buyers import rfm_scores as scores
+
+    return scores(enriched_lines(spark, data_dir))
+
+
+def monthly_buyer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returned and lost buyers per month."""
+    from basketry.operators.buyers import monthly_flow
+
+    return monthly_flow(cleaned_lines(spark, data_dir))
+
+
 # -- models -------------------------------------------------------------------
 
 

@@ -8,6 +8,8 @@ clarity, not speed.
 
 from __future__ import annotations
 
+from basketry.schema import SEGMENT_LABELS
+
 #: Complete lines, then price outliers removed, then quantity outliers removed
 #: (population deviation, inclusive bound, zero deviation keeps nothing).
 CLEANED_LINES_CTE = """
@@ -462,3 +464,103 @@ SELECT month, count(*) AS buyers, sum(sales) AS total_sales, sum(lines) AS lines
 FROM ranked GROUP BY month
 """
 )
+
+RFM_SCORES_SQL = _with_cleaned(
+    """
+, per_user AS (
+    SELECT user_id, max(CAST(transaction_date AS DATE)) AS last_day,
+           count(DISTINCT CAST(transaction_date AS DATE)) AS purchase_days, round(sum(total_amount), 2) AS total_amount
+    FROM enriched GROUP BY user_id
+), measured AS (
+    SELECT user_id, (SELECT max(last_day) FROM per_user) - last_day AS recency_days, purchase_days, total_amount,
+           (SELECT count(*) FROM per_user) AS n
+    FROM per_user
+), counted AS (
+    SELECT *, count(*) OVER (ORDER BY recency_days DESC) AS r, count(*) OVER (ORDER BY purchase_days) AS f,
+           count(*) OVER (ORDER BY total_amount) AS s
+    FROM measured
+)
+SELECT user_id, recency_days, purchase_days, total_amount, (5 * r + n - 1) // n AS recency_score,
+       (5 * f + n - 1) // n AS frequency_score, (5 * s + n - 1) // n AS spend_score
+FROM counted
+"""
+)
+
+MONTHLY_BUYER_FLOW_SQL = _with_cleaned(
+    """
+, act AS (SELECT DISTINCT user_id, CAST(date_trunc('month', transaction_date) AS DATE) AS m FROM cleaned)
+, months AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS month FROM act)
+, firsts AS (SELECT user_id, min(m) AS first FROM act GROUP BY user_id)
+, was AS (SELECT user_id, CAST(m + INTERVAL 1 MONTH AS DATE) AS m FROM act)
+, here AS (
+    SELECT a.m AS month, count(*) AS active, count_if(a.m = f.first) AS new, count(w.m) AS retained
+    FROM act a JOIN firsts f USING (user_id) LEFT JOIN was w ON w.user_id = a.user_id AND w.m = a.m GROUP BY 1
+), gone AS (SELECT m AS month, count(*) AS lost FROM was ANTI JOIN act USING (user_id, m) GROUP BY 1)
+SELECT month, coalesce(active, 0) AS active_buyers, coalesce(new, 0) AS new_buyers, coalesce(retained, 0) AS retained_buyers,
+       coalesce(active - new - retained, 0) AS returned_buyers, coalesce(lost, 0) AS lost_buyers
+FROM months LEFT JOIN here USING (month) LEFT JOIN gone USING (month)
+"""
+)
+
+RECONCILE_STORED_TABLE_SQL = _with_cleaned(
+    """
+, sides AS (
+    SELECT user_id, item_id, item_category, item_price, quantity, transaction_date, total_amount, 1 AS a, 0 AS b FROM enriched
+    UNION ALL
+    SELECT user_id, item_id, item_category, item_price, quantity, transaction_date, total_amount, 0, 1 FROM loaded_purchases
+), copies AS (
+    SELECT transaction_date, sum(a) AS a, sum(b) AS b FROM sides
+    GROUP BY user_id, item_id, item_category, item_price, quantity, transaction_date, total_amount
+)
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, sum(a) AS batch_lines, sum(b) AS stored_rows,
+       sum(least(a, b)) AS matched_rows, sum(greatest(a - b, 0)) AS unstored_lines, sum(greatest(b - a, 0)) AS surplus_rows
+FROM copies GROUP BY 1
+"""
+)
+
+RESTATE_STORED_MONTHS_SQL = _with_cleaned(
+    """
+SELECT user_id, item_id, item_category, item_price, quantity, transaction_date, total_amount FROM loaded_purchases
+WHERE (transaction_date >= '2023-03-01' AND transaction_date < '2023-05-01') IS NOT TRUE
+UNION ALL
+SELECT user_id, item_id, item_category, item_price, quantity, transaction_date, total_amount FROM enriched
+WHERE transaction_date >= '2023-03-01' AND transaction_date < '2023-05-01'
+"""
+)
+
+REPORTS_FROM_STORED_TABLE_SQL = """
+WITH stored AS (
+    SELECT user_id, item_category, transaction_date, CASE WHEN isnan(total_amount) THEN 0 ELSE coalesce(total_amount, 0) END AS amount
+    FROM loaded_purchases
+), spend AS (SELECT user_id, sum(amount) AS amount FROM stored WHERE user_id IS NOT NULL GROUP BY 1)
+, cuts AS (SELECT quantile_cont(amount, 0.33) AS low, quantile_cont(amount, 0.66) AS high FROM spend)
+, best AS (
+    SELECT item_category, sum(amount) AS amount FROM stored WHERE item_category IS NOT NULL
+    GROUP BY 1 ORDER BY amount DESC, item_category LIMIT 3
+), act AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', transaction_date) AS DATE) AS m FROM stored
+    WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL
+), periods AS (SELECT user_id, m, min(m) OVER (PARTITION BY user_id) AS cohort FROM act)
+, retained AS (SELECT cohort, date_diff('month', cohort, m) AS period, count(*) AS users FROM periods GROUP BY 1, 2)
+, nothing AS (
+    SELECT CAST(NULL AS BIGINT) AS user_id, CAST(NULL AS DATE) AS transaction_date, CAST(NULL AS VARCHAR) AS item_category,
+           CAST(NULL AS VARCHAR) AS segment, CAST(NULL AS DATE) AS cohort, CAST(NULL AS BIGINT) AS period,
+           CAST(NULL AS BIGINT) AS retained_users, CAST(NULL AS BIGINT) AS cohort_size, CAST(NULL AS DOUBLE) AS amount,
+           CAST(NULL AS DOUBLE) AS retention_rate
+)
+SELECT '' AS report, * FROM nothing WHERE false
+UNION ALL BY NAME SELECT 'spend_per_user' AS report, user_id, amount FROM spend
+UNION ALL BY NAME
+SELECT 'sales_per_day' AS report, CAST(transaction_date AS DATE) AS transaction_date, sum(amount) AS amount
+FROM stored WHERE transaction_date IS NOT NULL GROUP BY 2
+UNION ALL BY NAME SELECT 'top_categories' AS report, item_category, amount FROM best
+UNION ALL BY NAME
+SELECT 'user_segments' AS report, user_id, amount,
+       CASE WHEN amount <= low THEN '{0}' WHEN amount <= high THEN '{1}' ELSE '{2}' END AS segment
+FROM spend, cuts
+UNION ALL BY NAME
+SELECT 'retention_monthly' AS report, cohort, period, users AS retained_users,
+       first_value(users) OVER (PARTITION BY cohort ORDER BY period) AS cohort_size,
+       CAST(users AS DOUBLE) / first_value(users) OVER (PARTITION BY cohort ORDER BY period) * 100 AS retention_rate
+FROM retained
+""".format(*SEGMENT_LABELS)

@@ -9,8 +9,10 @@ previous run's, and a manifest lists what was written.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import cohorts, sales, segments
 from basketry.sources.store import TableTarget, overwrite_table, read_table
@@ -44,3 +46,21 @@ def write_reports(reports: dict[str, DataFrame], root: str) -> DataFrame:
         overwrite_table(df, target)
         counts.append((name, read_table(spark, target).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
+#: Columns of :func:`one_table`; each report fills those it has.
+REPORT_COLUMNS = {
+    "user_id": "bigint", "transaction_date": "date", "item_category": "string", "segment": "string", "cohort": "date", "period": "bigint",
+    "retained_users": "bigint", "cohort_size": "bigint", "amount": "double", "retention_rate": "double",
+}
+AMOUNT_NAMES = {"spend_per_user": "total_spent", "sales_per_day": "total_sales"}
+
+
+def one_table(spark: SparkSession, root: str) -> DataFrame:
+    """All written reports under ``root`` as one table, with the report's name in each row."""
+    parts = []
+    for name in REPORT_NAMES:
+        rows = read_table(spark, report_target(root, name)).withColumnRenamed(AMOUNT_NAMES.get(name, "total_amount"), "amount")
+        own = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in REPORT_COLUMNS.items()]
+        parts.append(rows.select(F.lit(name).alias("report"), *own))
+    return reduce(DataFrame.unionByName, parts)

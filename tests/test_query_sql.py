@@ -57,6 +57,11 @@ CASES = {
     "enrich_and_report": (Q.enrich_and_report, S.LINE_AMOUNTS_SQL),
     "hot_buyers": (Q.hot_buyers, S.HOT_BUYERS_SQL),
     "buyer_concentration": (Q.buyer_concentration, S.BUYER_CONCENTRATION_SQL),
+    "rfm_scores": (Q.rfm_scores, S.RFM_SCORES_SQL),
+    "monthly_buyer_flow": (Q.monthly_buyer_flow, S.MONTHLY_BUYER_FLOW_SQL),
+    "reconcile_stored_table": (Q.reconcile_stored_table, S.RECONCILE_STORED_TABLE_SQL),
+    "restate_stored_months": (Q.restate_stored_months, S.RESTATE_STORED_MONTHS_SQL),
+    "reports_from_stored_table": (Q.reports_from_stored_table, S.REPORTS_FROM_STORED_TABLE_SQL),
 }
 
 
