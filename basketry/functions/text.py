@@ -56,3 +56,27 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+#: One CSV record: text up to a line end that is not inside double quotes.
+RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+
+#: A comma and the field after it, quoted or plain.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def csv_records(text: Column | str) -> Column:
+    """The records of a whole CSV file as an array of text. They end at a line feed
+    or carriage return and line feed outside quotes; blank lines are none."""
+    return F.regexp_extract_all(_col(text), F.lit(RECORD_PATTERN), F.lit(0))
+
+
+def csv_fields(record: Column | str) -> Column:
+    """The fields of one CSV record, without their quotes; nothing else changes."""
+    # The added comma lets every field, also an empty first one, start with a comma.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(FIELD_PATTERN), F.lit(1))
+    return F.transform(fields, lambda f: F.when(f.startswith('"'), _unquoted(f)).otherwise(f))
+
+
+def _unquoted(field: Column) -> Column:
+    return F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class TableTarget:
-    """A table location: ``path`` (Parquet folder) or ``jdbc_url`` + ``table``."""
+    """A table location: ``path`` (Parquet folder) or ``jdbc_url`` + ``table``.
+
+    ``properties`` go to Spark's JDBC source. A large table is read by one task
+    unless they hold ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions``.
+    """
 
     path: str | None = None
     jdbc_url: str | None = None
