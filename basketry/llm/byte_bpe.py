@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
+from collections import ChainMap
 from collections.abc import Iterator
 
 import duckdb
@@ -30,8 +31,6 @@ SPLIT = regex.compile(
 )
 #: Pieces merged, and ids decoded, by one query; this bounds DuckDB's memory.
 PIECES_PER_QUERY = 40_000
-#: Pieces a worker remembers.
-REMEMBERED_PIECES = 400_000
 IDS_PER_QUERY = 1_000_000
 
 MERGE = """
@@ -84,7 +83,6 @@ class ByteBpe(WordEncoder):
             dtype=np.int32,
         ).reshape(-1, 3)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.pieces: dict[str, bytes] = {}
         self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         latin = [token.decode("latin-1") for token in ranks]
         self.duck.register("merges", pa.table({"a": merges[:, 0], "b": merges[:, 1], "id": merges[:, 2]}))
@@ -102,13 +100,14 @@ class ByteBpe(WordEncoder):
                 yield from (merged[a:b].tobytes() for a, b in zip(cuts - cuts[0], cuts[1:] - cuts[0], strict=False))
 
     def encode_new(self, texts: list[str]) -> list[bytes]:
-        cut = [SPLIT.findall(text) for text in texts]
-        wanted = {piece for pieces in cut for piece in pieces}
-        new = [piece for piece in wanted if piece not in self.pieces]
+        # A run of letters with at most one space before it is a single piece.
+        cut = [[text] if text.removeprefix(" ").isalpha() else SPLIT.findall(text) for text in texts]
+        # A piece has the same ids as the word that consists of it, so one memory holds both.
+        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
         ids = dict(zip(new, self.merge(new), strict=True))
-        ids |= {piece: self.pieces[piece] for piece in wanted if piece not in ids}
-        self.pieces.update((piece, ids[piece]) for piece in new[: max(REMEMBERED_PIECES - len(self.pieces), 0)])
-        return [b"".join([ids[piece] for piece in pieces]) for pieces in cut]
+        self.remember(new, ids)
+        own = ChainMap(ids, self.known)
+        return [own[pieces[0]] if len(pieces) == 1 else b"".join([own[piece] for piece in pieces]) for pieces in cut]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         """The bytes of each run of ids between two offsets."""

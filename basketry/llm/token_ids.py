@@ -48,10 +48,14 @@ class WordEncoder(ABC):
         new = [w for w in words if w not in self.known]
         fresh = dict(zip(new, self.encode_new(new), strict=True)) if new else {}
         found = [self.known.get(w) if w in self.known else fresh[w] for w in words]
-        room = max(REMEMBERED_WORDS - len(self.known), 0)
-        self.known.update((w, fresh[w]) for w in new[:room] if len(w) <= 64)
+        self.remember(new, fresh)
         return found
 
+    def remember(self, words: list[str], ids: dict[str, bytes]) -> None:
+        """Keep the ids of new words while there is room."""
+        room = max(REMEMBERED_WORDS - len(self.known), 0)
+        self.known.update((w, ids[w]) for w in words[:room] if len(w) <= 64)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, each text followed by ``end_id`` if given,
         and the texts' offsets in them. Null texts count as empty."""
