@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.schema import PRICE, QUANTITY
+from basketry.session import materialize
 
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
@@ -226,7 +227,8 @@ def cleanse(
     """
     complete = drop_incomplete(df)
     if dedupe:
-        complete = deduplicate(complete)
+        # Two statistics jobs and the result read the distinct rows; they are shuffled once.
+        complete = materialize(deduplicate(complete), "distinct-lines")
     after_price = filter_zscore(complete, price, threshold, on_constant=on_constant)
     return filter_zscore(after_price, quantity, threshold, on_constant=on_constant)
 

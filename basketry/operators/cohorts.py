@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from basketry.functions.periods import period_offset, period_start
 from basketry.operators.joins import attach_per_key
-from basketry.operators.sales import sketch_count
 from basketry.schema import AMOUNT, TS, USER
 
 
@@ -179,21 +178,6 @@ def retention_matrix(ret: DataFrame) -> DataFrame:
     return wide.select("cohort", "cohort_size", *[F.col(str(p)).alias(f"period_{p}") for p in periods]).orderBy("cohort")
 
 
-def approx_cohort_sizes(df: DataFrame, grain: str = "M", user: str = USER, ts: str = TS) -> DataFrame:
-    """Buyers per cohort counted with a mergeable HLL sketch over the
-    (buyer, first period) table; never 0 for a cohort that exists."""
-    pairs = _with_cohort(user_periods(df, grain, user, ts), grain, user).where(F.col("period") == 0)
-    return pairs.groupBy("cohort").agg(sketch_count(user).alias("cohort_size"))
-
-
-def approx_retention(df: DataFrame, grain: str = "M", user: str = USER, ts: str = TS) -> DataFrame:
-    """Retention with sketch-counted buyers per (cohort, period); the rate uses
-    the returned counts."""
-    pairs = _with_cohort(user_periods(df, grain, user, ts), grain, user)
-    counts = pairs.groupBy("cohort", "period").agg(sketch_count(user).alias("retained_users"))
-    return _rates(counts).select("cohort", "period", "retained_users", "cohort_size", "retention_rate")
-
-
 def retention_from_periods(pairs: DataFrame, grain: str = "M", user: str = USER) -> DataFrame:
     """Retention from a table of (buyer, ``period_start``) pairs, such as the
     running buyer-month table kept by the stream."""

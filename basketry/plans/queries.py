@@ -237,8 +237,9 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-counted buyers per monthly cohort."""
-    return cohorts.approx_cohort_sizes(cleaned_lines(spark, data_dir), "M")
+    """Buyers per monthly cohort for reports that allow an error. One row per buyer has
+    to be found anyway, and counting those rows is exact and cheaper than sketching them."""
+    return cohorts.cohort_sizes(cleaned_lines(spark, data_dir), "M")
 
 
 def cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +284,8 @@ def retention_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly retention with sketch-counted buyers."""
-    return cohorts.approx_retention(cleaned_lines(spark, data_dir), "M")
+    """Monthly retention for reports that allow an error; exact, as :func:`approx_cohort_sizes`."""
+    return cohorts.retention(cleaned_lines(spark, data_dir), "M")
 
 
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,30 +95,3 @@ def run_folder(spark: SparkSession, name: str, keep: bool = False):
         _scope.root = previous
         if not keep:
             remove_folder(spark, root)
-
-
-#: Target size of one shuffle partition or file split for large runs.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-
-
-def tune_for_input(spark: SparkSession, input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
-    """Size a session for an input of ``input_bytes`` (call it explicitly).
-
-    Sets adaptive execution with partition coalescing and skew-join splitting,
-    the advisory partition size, the file split size, and an initial shuffle
-    partition count of about one partition per ``target_bytes`` of input, so
-    partitions fit in executor memory and adaptive execution merges the small
-    ones. Returns the settings applied.
-    """
-    partitions = max(200, -(-int(input_bytes) // int(target_bytes)))
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_bytes)),
-        "spark.sql.files.maxPartitionBytes": str(int(target_bytes)),
-        "spark.sql.shuffle.partitions": str(partitions),
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    return settings

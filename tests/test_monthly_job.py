@@ -51,17 +51,3 @@ def test_run_folder_is_removed(spark, workdir):
         local = root.replace("file:", "")
         assert os.path.isdir(local)
     assert not os.path.exists(local)
-
-
-def test_tune_for_input_sizes_partitions(spark):
-    from basketry.session import tune_for_input
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        applied = tune_for_input(spark, 100 * 1024**4)
-        assert int(applied["spark.sql.shuffle.partitions"]) == 409600
-        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(64 * 1024 * 1024))
