@@ -63,11 +63,15 @@ class ToxicityModel:
 
 
 def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
-    """Fit on texts and their 0/1 labels. Without both labels every text scores the same."""
+    """Fit on texts and their 0/1 labels.
+
+    Without both labels nothing tells toxic texts from others, so none is known to
+    be toxic and every text gets the same score close to 0.
+    """
     labels = np.asarray(labels, dtype=float)
     toxic = labels.sum()
     if toxic in (0, len(labels)):
-        return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), 0.0 if not len(labels) else (10.0 if toxic else -10.0))
+        return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), -10.0)
     grams = [ngrams(text) for text in texts]
     rows, columns = np.repeat(np.arange(len(grams)), [len(g) for g in grams]), np.concatenate(grams)
     total = np.bincount(columns, minlength=BUCKETS)

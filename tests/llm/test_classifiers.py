@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from basketry.llm import quality, toxicity
 from basketry.llm.labelled import held_out
-from basketry.sources.tables import read_table
+from basketry.sources.tables import read_table, table_path
+from corpus_pipeline import drop_toxic
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,10 @@ def test_training_without_labels_gives_a_score(spark, tables):
     for module, score in ((toxicity, toxicity.toxicity), (quality, quality.quality)):
         model = module.train(docs.limit(0), labels.limit(0))
         assert docs.limit(3).select(score(F.col("text"), model, spark)).count() == 3
+
+
+@pytest.mark.parametrize("usable", ["false", "toxic = 1"])
+def test_documents_stay_when_labels_do_not_tell_them_apart(spark, medium_dir, workdir, usable):
+    docs = read_table(spark, medium_dir, "documents")
+    read_table(spark, medium_dir, "labels").where(usable).write.parquet(table_path(workdir, "labels"))
+    assert drop_toxic(spark, docs, workdir).count() == docs.count() > 0
