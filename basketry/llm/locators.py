@@ -9,6 +9,24 @@ from pyspark.sql import functions as F
 from basketry.session import materialize
 
 LOCATOR = "struct<file:string,row:bigint>"
+#: Steps of a plan that pass on each row of a file at most once.
+ROW_BY_ROW = {"LogicalRelation", "SubqueryAlias", "Project", "Filter"}
+
+
+def reads_rows_once(docs: DataFrame) -> bool:
+    """Whether each row of ``docs`` is a row of its own in the files, and the same one each time it is read.
+
+    Exploded or joined rows can share a row of a file, and a random choice
+    differs from one reading to the next.
+    """
+    plan = docs._jdf.queryExecution().analyzed()
+    if not plan.deterministic():
+        return False
+    while plan.nodeName() in ROW_BY_ROW:
+        if plan.children().isEmpty():
+            return True
+        plan = plan.children().head()
+    return False
 
 
 def with_locator(docs: DataFrame, name: str = "locator") -> tuple[DataFrame, DataFrame]:
@@ -17,8 +35,10 @@ def with_locator(docs: DataFrame, name: str = "locator") -> tuple[DataFrame, Dat
     Rows that do not come straight from files are written to a table first.
     """
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    try:
-        return docs, docs.withColumn(name, place)
-    except AnalysisException:
-        docs = materialize(docs, "located-documents")
-        return docs, docs.withColumn(name, place)
+    if reads_rows_once(docs):
+        try:
+            return docs, docs.withColumn(name, place)
+        except AnalysisException:
+            pass
+    docs = materialize(docs, "located-documents")
+    return docs, docs.withColumn(name, place)

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from basketry.llm import byte_bpe, exact_dedup, hnsw, packing, simhash, token_file, token_totals, url_filter
+from basketry.llm.locators import with_locator
 from basketry.llm.range_coder import decode_blocks, encode_blocks
 from basketry.session import scratch_path
 
@@ -131,6 +132,26 @@ def test_near_copies_keep_one_row_per_group(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_passages_of_one_document_are_told_apart(spark, workdir):
+    whole = [(1, "same|only one"), (2, "same|only two"), (3, "twice|twice")]
+    spark.createDataFrame(whole, "doc_id long, text string").coalesce(1).write.parquet(f"{workdir}/whole")
+    stored = spark.read.parquet(f"{workdir}/whole")
+    passages = stored.select("doc_id", F.explode(F.split("text", "[|]")).alias("text"))
+    for drop in (exact_dedup.drop_copies, simhash.drop_near_copies):
+        assert sorted(r.text for r in drop(passages).collect()) == ["only one", "only two", "same", "twice"]
+
+
+def test_only_plain_file_rows_are_located_in_place(spark, workdir):
+    spark.range(20).write.parquet(f"{workdir}/ids")
+    stored = spark.read.parquet(f"{workdir}/ids")
+    for plain in (stored, stored.where("id > 3").select((F.col("id") + 1).alias("next"))):
+        assert with_locator(plain)[0] is plain
+    for other in (stored.crossJoin(spark.range(2).toDF("n")), stored.where(F.rand() < 0.5), stored.limit(5)):
+        written, located = with_locator(other)
+        assert written is not other
+        assert located.select("locator").distinct().count() == written.count()
+
+
 def test_range_coder_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.zeros((2, 50)), np.tile([5, 6, 7], (3, 900)), rng.integers(0, 3000, (4, 2500)), np.minimum(rng.geometric(0.1, (3, 5000)), 99)):
