@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from basketry.llm.token_ids import sliced, word_encoder
 from basketry.session import materialize
 
-#: Remainders are grouped into length classes this many tokens wide.
+#: Lengths are grouped into classes of at most this many tokens.
 CLASS_WIDTH = 8
+#: Where that costs more than this share of all tokens, lengths up to ``SHORT`` stay exact.
+ROUNDING, SHORT = 0.01, 64
 #: Patterns are added until the program is within this share of its lower bound.
 GAP = 0.002
 #: Pieces ranked within one task.
@@ -60,25 +62,51 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
     return docs.mapInArrow(cut, PIECES)
 
 
+def length_classes(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """The length as which each length is packed, never a smaller one.
+
+    Few classes keep the program small, and rounding up costs long pieces little.
+    Where many pieces are short, classes are single lengths at first and widen
+    with the length.
+    """
+    classes = np.minimum(-(-lengths // CLASS_WIDTH) * CLASS_WIDTH, capacity)
+    if ((classes - lengths) * demand).sum() <= ROUNDING * (lengths * demand).sum():
+        return classes
+    width = np.select([lengths <= SHORT, lengths <= 2 * SHORT, lengths <= 4 * SHORT], [1, 2, 4], CLASS_WIDTH)
+    return np.minimum(-(-lengths // width) * width, capacity)
+
+
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of sizes that fits: its value and its counts."""
+    unit = int(np.gcd.reduce(sizes, initial=capacity))
+    sizes, capacity = sizes // unit, capacity // unit
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = np.searchsorted(sizes, room, side="right")
-        best[room] = best[room - 1]
-        if fits:
-            values = prices[:fits] + best[room - sizes[:fits]]
-            top = int(values.argmax())
-            if values[top] > best[room]:
-                best[room], choice[room] = values[top], top
-    counts, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            counts[choice[room]] += 1
-            room -= sizes[choice[room]]
-    return best[capacity], counts
+    # A size worth no more than a smaller one is never needed.
+    worth = np.flatnonzero(prices > np.maximum.accumulate(np.append(0, prices[:-1])))
+    half = np.searchsorted(sizes[worth], capacity // 2, side="right")
+    for i in worth[:half]:
+        # Rooms that differ by multiples of the size form a column; going down it adds one piece a row.
+        rows = capacity // sizes[i] + 1
+        table = np.full(rows * sizes[i], -np.inf)
+        table[: capacity + 1] = best
+        gain = prices[i] * np.arange(rows)[:, None]
+        table = np.maximum.accumulate(table.reshape(rows, -1) - gain, axis=0) + gain
+        table = table.reshape(-1)[: capacity + 1]
+        better = table > best + 1e-12
+        choice[better], best[better] = i, table[better]
+    counts, room, value = np.zeros(len(sizes)), capacity, best[capacity]
+    # Of the sizes above half the capacity, one piece at most fits.
+    large = worth[half:]
+    if len(large):
+        values = prices[large] + best[capacity - sizes[large]]
+        top = int(values.argmax())
+        if values[top] > value:
+            value, room = values[top], capacity - sizes[large[top]]
+            counts[large[top]] = 1
+    while choice[room] >= 0:
+        counts[choice[room]] += 1
+        room -= sizes[choice[room]]
+    return value, counts
 
 
 def first_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,11 +221,15 @@ def pack(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     pieces = materialize(cut_documents(texts, tokenizer_file, end_id, capacity), "pieces")
-    pieces = pieces.withColumn("class", F.ceil(F.col("length") / CLASS_WIDTH))
-    histogram = sorted((r["class"], r["count"]) for r in pieces.groupBy("class").count().collect())
-    sizes, demand = np.array(histogram, dtype=np.int64).reshape(-1, 2).T
-    plan = whole_patterns(sizes, demand, capacity // CLASS_WIDTH)
-    slots = docs.sparkSession.createDataFrame(_slots(plan), "class long, first long, last long, sequence long, each long")
+    histogram = sorted((r["length"], r["count"]) for r in pieces.groupBy("length").count().collect())
+    lengths, demand = np.array(histogram, dtype=np.int64).reshape(-1, 2).T
+    classes = length_classes(lengths, demand, capacity)
+    sizes, owner = np.unique(classes, return_inverse=True)
+    plan = whole_patterns(sizes, np.bincount(owner, weights=demand, minlength=len(sizes)), capacity)
+    spark = docs.sparkSession
+    named = spark.createDataFrame(list(zip(lengths.tolist(), classes.tolist(), strict=True)), "length long, class long")
+    pieces = pieces.join(F.broadcast(named), "length")
+    slots = spark.createDataFrame(_slots(plan), "class long, first long, last long, sequence long, each long")
     placed = rank_in_class(pieces).join(
         F.broadcast(slots.withColumnRenamed("class", "slot_class")),
         (F.col("class") == F.col("slot_class")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last")),

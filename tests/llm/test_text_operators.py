@@ -212,6 +212,28 @@ def test_packing_places_every_id_once(docs, none):
     assert packing.pack(none, tokenizer, end_id=1).count() == 0
 
 
+@needs_tokenizers
+def test_short_texts_fill_their_sequences(spark):
+    short = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("one two three four five six seven eight").alias("text"))
+    found = packing.pack(short, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), end_id=1).collect()
+    assert {p.length for p in found} == {9}
+    assert len({p.sequence_id for p in found}) == -(-3000 // (2048 // 9))
+
+
+def test_best_pattern_matches_a_plain_search():
+    rng = np.random.default_rng(6)
+    for _ in range(100):
+        capacity = int(rng.integers(4, 90))
+        sizes = np.sort(rng.choice(np.arange(1, capacity + 1), int(rng.integers(1, 5)), replace=False))
+        prices = rng.random(len(sizes)) * sizes
+        best = [0.0]
+        for room in range(1, capacity + 1):
+            best.append(max([best[-1], *(p + best[room - s] for p, s in zip(prices, sizes, strict=True) if s <= room)]))
+        value, counts = packing.best_pattern(prices, sizes, capacity)
+        assert abs(value - best[-1]) < 1e-9 and abs(counts @ prices - value) < 1e-9
+        assert counts @ sizes <= capacity
+
+
 def test_packing_program_wastes_little():
     rng = np.random.default_rng(3)
     demand = np.bincount(np.minimum(rng.exponential(60, 20_000).astype(int) + 1, 256), minlength=257)
