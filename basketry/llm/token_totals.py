@@ -51,7 +51,7 @@ def commit(changes: DataFrame, path: str, batch: int) -> None:
     sums = changes.groupBy(*GROUP).agg(
         F.sum("sign").cast("long").alias("documents"), F.sum(F.col("sign") * F.col("n_tokens")).cast("long").alias("tokens")
     )
-    sums.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    sums.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def totals(spark: SparkSession, path: str) -> DataFrame:

@@ -275,6 +275,18 @@ def test_token_totals_follow_inserts_deletes_revisions_and_replays(spark):
     assert {tuple(r) for r in token_totals.totals(spark, path).collect()} == {("a", "en", "v1", 1, 5), ("a", "en", "v2", 1, 9)}
 
 
+def test_totals_of_many_sources_are_summed_in_many_tasks(spark):
+    counts = spark.range(500).selectExpr("id doc_id", "concat('site', id) source", "'en' lang", "'v1' tokenizer_version", "id n_tokens")
+    path, setting = scratch_path(spark, "totals"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        token_totals.commit(token_totals.signed_changes(None, counts), path, 1)
+    finally:
+        spark.conf.unset(setting)
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+    assert token_totals.totals(spark, path).count() == 500
+
+
 def test_nearest_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16))
