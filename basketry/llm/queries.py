@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketry.llm import byte_bpe, exact_dedup, hnsw, packing, quality, simhash, token_totals, toxicity, url_filter
 from basketry.llm import token_file as token_files
 from basketry.llm.labelled import held_out
-from basketry.session import scratch_path
+from basketry.session import materialize, scratch_path
 from basketry.sources.tables import read_table
 
 URL_RULES = [
@@ -28,6 +28,8 @@ URL_RULES = [
 ]
 #: Scores from which a document counts as toxic, and as good.
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+#: Batches in which documents reach the token totals.
+ARRIVALS = 4
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
@@ -44,10 +46,27 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer version."""
-    counts = token_totals.document_counts(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k")
+    """Documents and tokens per source, language and tokenizer version.
+
+    The totals are kept up as for a growing corpus. Documents arrive in batches,
+    those of the first as drafts with half their text. A last batch revises the
+    drafts to whole texts, and is committed twice, as after a failure.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    arrival = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ARRIVALS))
+
+    def counts(texts: DataFrame, name: str) -> DataFrame:
+        return materialize(token_totals.document_counts(texts, tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k"), name)
+
+    whole = counts(docs, "token-counts")
+    half = F.left(F.col("text"), (F.length("text") / 2).cast("int"))
+    drafts = counts(docs.where(arrival == 0).withColumn("text", half), "draft-counts")
     path = scratch_path(spark, "token-totals")
-    token_totals.commit(token_totals.signed_changes(None, counts), path, batch=1)
+    token_totals.commit(token_totals.signed_changes(None, drafts), path, batch=0)
+    for batch in range(1, ARRIVALS):
+        token_totals.commit(token_totals.signed_changes(None, whole.where(arrival == batch)), path, batch)
+    for _ in range(2):
+        token_totals.commit(token_totals.signed_changes(drafts, whole.where(arrival == 0)), path, batch=ARRIVALS)
     return token_totals.totals(spark, path)
 
 
