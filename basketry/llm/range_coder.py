@@ -46,7 +46,7 @@ def _stretches(steps: int) -> Iterator[tuple[int, int]]:
     start, end = 0, 128
     while start < steps:
         yield start, min(end, steps)
-        start, end = end, min(4 * end, end + 4096)
+        start, end = end, min(2 * end, end + 2048)
 
 
 class Mixer:

@@ -162,6 +162,13 @@ def test_range_coder_round_trip():
         assert (decode_blocks(blocks[1:], ids.shape[1], size) == ids[1:]).all()
 
 
+def test_range_coder_adapts_to_new_ids_within_a_block():
+    rng = np.random.default_rng(7)
+    ids = np.concatenate([rng.integers(0, 16, (4, 2048)), rng.integers(1000, 1016, (4, 4096))], axis=1)
+    first, second, third = (sum(map(len, encode_blocks(ids[:, :steps], 1016))) for steps in (2048, 4096, 6144))
+    assert third - second < 0.7 * (second - first)
+
+
 def test_damaged_block_is_noticed():
     vocabulary, steps, blocks = token_file.pack_run(np.arange(3000, dtype="<u4"))
     blocks[0]["data"] = b"\x00" * len(blocks[0]["data"])
