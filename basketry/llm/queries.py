@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, exact_dedup, hnsw, packing, quality, simhash, token_totals, toxicity, url_filter
+from basketry.llm import byte_bpe, collocations, exact_dedup, hnsw, packing, quality, simhash, token_totals, toxicity, url_filter
 from basketry.llm import token_file as token_files
 from basketry.llm.labelled import held_out
 from basketry.session import materialize, scratch_path
@@ -125,3 +125,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, capacity=2048)
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), least=100, best=2000)
