@@ -8,12 +8,13 @@ the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, collocations, exact_dedup, hnsw, packing, quality, simhash, token_totals, toxicity, url_filter
+from basketry.llm import byte_bpe, collocations, exact_dedup, hnsw, packing, quality, quality_rules, simhash, token_totals, toxicity, url_filter, vector_codes
 from basketry.llm import token_file as token_files
 from basketry.llm.labelled import held_out
 from basketry.session import materialize, scratch_path
@@ -31,6 +32,9 @@ TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 #: Batches in which documents reach the token totals.
 ARRIVALS = 4
 
+#: Too short to judge, or repeating itself: documents that no further rule needs to see.
+BASE_RULE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
+
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 
@@ -130,3 +134,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest collocations of every language."""
     return collocations.collocations(read_table(spark, data_dir, "documents"), least=100, best=2000)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text measures and whether the quality rules keep it."""
+    docs = quality_rules.text_measures(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = docs.withColumn("base_failed", F.expr(BASE_RULE))
+    found = quality_rules.estimate(docs.where("NOT base_failed"), quality_rules.TEXT_RULES)
+    rules = [quality_rules.Rule("base", "base_failed"), *(e.rule for e in found)]
+    return docs.withColumn("kept", quality_rules.passes(rules)).drop("text")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four codebook indices, with its error and that of its label."""
+    coded, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"), keep=("label",))
+    digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    listed = ",".join(map(str, books.ravel().tolist()))
+    return vector_codes.with_group_error(coded, "label", "label_error").select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
