@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from basketry.session import materialize
 
-#: Documents on which rules are timed. Only the order of the rules depends on them.
-SAMPLE_ROWS = 2000
+#: Documents on which rules are timed, and the length that they may have; both bound what
+#: the driver holds. Only the order of the rules depends on these documents.
+SAMPLE_ROWS, SAMPLE_CHARS = 500, 50_000
 #: Words of the windows whose repetition counts.
 WINDOW = 5
 
@@ -92,7 +93,9 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_repeat_words": F.coalesce(F.aggregate(reach, F.lit(0), lambda total, words: total + words), F.lit(0)),
     }
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in measures]
-    return found.select(*others, *(measure.cast("long").alias(name) for name, measure in measures.items()))
+    # A filter on a generated row stays above it; moved below, it would repeat each step for every element.
+    row = F.struct(*(measure.cast("long").alias(name) for name, measure in measures.items()))
+    return found.select(*others, F.inline(F.array(row)))
 
 
 def _has_equal_neighbour(x: Column, i: Column) -> Column:
@@ -102,7 +105,9 @@ def _has_equal_neighbour(x: Column, i: Column) -> Column:
 
 def estimate(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Estimate]:
     """Each rule's cost and selectivity on ``sample_rows`` documents, best rejection per cost first."""
-    sample = materialize(docs.limit(sample_rows), "rule-sample")
+    short = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS)
+    # Collected rows come from as few partitions as hold them; a written limit would read all.
+    sample = materialize(docs.sparkSession.createDataFrame(short.limit(sample_rows).collect(), docs.schema), "rule-sample")
 
     def run(found: Column) -> tuple[float, int]:
         start = time.perf_counter()

@@ -48,6 +48,11 @@ def test_measures_equal_plain_python(docs):
     assert {r.words for r in found} == {"clash", None}
 
 
+def test_filters_on_measures_leave_long_texts_quick(spark):
+    docs = text_measures(spark.createDataFrame([(1, "a b c d e f " * 20_000)], "doc_id long, text string"))
+    assert docs.where("n_repeat_words > 10 AND n_dup_lines = 0").count() == 1
+
+
 def test_the_order_of_rules_changes_no_verdict(docs):
     measured = text_measures(docs)
     one_by_one = [~F.coalesce(F.expr(rule.rejects), F.lit(False)) for rule in TEXT_RULES]
