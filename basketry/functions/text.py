@@ -58,25 +58,36 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-#: One CSV record: text up to a line end that is not inside double quotes.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+#: A quoted part at the start of a CSV field. A quote anywhere else is plain text.
+QUOTED = r'"((?:[^"]++|"")*+)"'
 
-#: A comma and the field after it, quoted or plain.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+#: One CSV record: fields up to a line end that no quoted part holds.
+RECORD_PATTERN = f"(?:{QUOTED})?+(?:[^,\\r\\n]++|\\r(?!\\n))*+(?:,(?:{QUOTED})?+(?:[^,\\r\\n]++|\\r(?!\\n))*+)*+"
+
+#: A comma and the field after it.
+FIELD_PATTERN = f",((?:{QUOTED})?+[^,]*+)"
 
 
 def csv_records(text: Column | str) -> Column:
     """The records of a whole CSV file as an array of text. They end at a line feed
     or carriage return and line feed outside quotes; blank lines are none."""
-    return F.regexp_extract_all(_col(text), F.lit(RECORD_PATTERN), F.lit(0))
+    found = F.regexp_extract_all(_col(text), F.lit(RECORD_PATTERN), F.lit(0))
+    return F.array_remove(found, "")
 
 
 def csv_fields(record: Column | str) -> Column:
-    """The fields of one CSV record, without their quotes; nothing else changes."""
+    """The fields of one CSV record, without the quotes around them; nothing else changes.
+
+    As in ``5" pipe``, a quote inside a plain field is part of its text. What follows a
+    quoted part up to the next comma is added to it.
+    """
+    record = _col(record)
     # The added comma lets every field, also an empty first one, start with a comma.
-    fields = F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(FIELD_PATTERN), F.lit(1))
-    return F.transform(fields, lambda f: F.when(f.startswith('"'), _unquoted(f)).otherwise(f))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), F.lit(1))
+    quoted = F.transform(fields, lambda f: F.when(f.rlike("^" + QUOTED), _unquoted(f)).otherwise(f))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
-    return F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inside = F.regexp_extract(field, "^" + QUOTED, 1)
+    return F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.substring(field, F.length(inside) + 3, F.length(field)))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.token_ids import sliced
+from basketry.operators.joins import attach_per_key
 from basketry.session import materialize
 
 #: Words of the longest phrases.
@@ -161,18 +162,18 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000, lang_col:
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     counts = materialize(frequent_phrases(texts, least), "phrase-counts")
-    phrases = counts.where("words > 1").withColumnRenamed("f", "a")
+    totals = counts.groupBy("lang").agg(F.max(F.when(F.col("words") == 0, F.col("f"))).alias("n"), F.count("*").alias("rows"))
+    phrases = attach_per_key(counts.where("words > 1").withColumnRenamed("f", "a"), totals, "lang", "rows", counts.count())
     places = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
     cuts = places.withColumns({"start": _side(F.col("k")), "rest": _side(F.col("k") - F.col("words"))})
     starts = counts.select("lang", F.col("phrase").alias("start"), F.col("f").alias("l")).hint("merge")
     rests = counts.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r")).hint("merge")
-    totals = counts.where("words = 0").select("lang", F.col("f").alias("n")).hint("merge")
 
     # Decimals of 38 digits hold the products exactly.
     a, l, r, n = (F.col(c).cast("decimal(20,0)") for c in "alrn")
     score = F.call_function("div", a * n * 1000, l * r)
     scored = cuts.join(starts, ["lang", "start"]).join(rests, ["lang", "rest"])
-    weakest = scored.join(totals, "lang").groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
     shorter = F.explode(F.array(_side(F.col("words") - 1), _side(1 - F.col("words"))))
     longer = phrases.where("words > 2").select("lang", shorter.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))

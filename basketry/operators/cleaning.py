@@ -5,6 +5,7 @@ The outlier filters follow these semantics exactly:
 * the statistic is the population standard deviation (divide by n);
 * the bound is inclusive: a row stays when ``abs((x - mean) / sd) <= threshold``;
 * a zero (or undefined) deviation keeps no row;
+* infinite values are outliers: they are dropped and do not enter the statistics;
 * filters run in sequence - the quantity statistics come from the rows that
   survived the price filter.
 
@@ -64,14 +65,16 @@ def complete_condition(df: DataFrame, subset=None) -> Column:
 def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
     """Drop every row holding a missing value (null, or NaN in a float column).
 
-    Empty or blank text is a value, not a missing one. Infinity is kept.
+    Empty or blank text is a value, not a missing one. So is infinity.
     """
     return df.where(complete_condition(df, subset))
 
 
 def column_stats(df: DataFrame, column: str) -> ColumnStats:
-    """Count, mean and population standard deviation of ``column`` (one job)."""
+    """Count of rows, and mean and population standard deviation of the finite values
+    of ``column`` (one job)."""
     x = F.col(column).cast("double")
+    x = F.when(F.abs(x) != float("inf"), x)
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("mean"),

@@ -119,3 +119,11 @@ def test_to_timestamps_modes(spark):
         cleaning.to_timestamps(df, "ts")
     assert [r.ts for r in cleaning.to_timestamps(df, "ts", "null").collect()] == [datetime(2024, 1, 31), None, None]
     assert cleaning.to_timestamps(df, "ts", "drop").count() == 2
+
+
+def test_an_infinite_price_costs_only_its_own_row(spark):
+    prices = [(10.0 + i % 3, 1 + i % 2) for i in range(30)]
+    found = cleaning.cleanse(lines_with(spark, [*prices, (float("inf"), 1), (float("-inf"), 1)]))
+    assert sorted((r.item_price, r.quantity) for r in found.collect()) == sorted(prices)
+    infinite = cleaning.outlier_rows(lines_with(spark, [*prices, (float("inf"), 1)])).collect()
+    assert [(r.stage, r.z_score) for r in infinite] == [("price", float("inf"))]

@@ -82,3 +82,15 @@ def test_landed_file_without_a_column_fails(spark, workdir):
     write(workdir, "user_id,item_id,item_category,price,quantity,transaction_date\n1,2,x,3,4,2024-01-01\n")
     with pytest.raises(Exception, match="no column item_price in landing/2024-01/a.csv"):
         read_landed_lines(spark, workdir).collect()
+
+
+def test_stray_quotes_are_text(spark, workdir):
+    # Made-up lines with quotes inside plain fields, in one line and in two.
+    quoted = [f'{HEADER}\na,1,5" pipe,2,3,2024-01-01\nb,1,"a ""b"", c",2,3,2024-01-01', f'{HEADER}\na,1,5" pipe,2,3,2024-01-01\nb,1,"in"side,2,3,2024-01-01\n']
+    files = spark.createDataFrame([(i, "iso", text) for i, text in enumerate(quoted)], "export_id long, date_format string, content string")
+    found = shop_files.read_records(files).orderBy("export_id", "record_no").collect()
+    assert [r.item_category for r in found] == ['5" pipe', 'a "b", c', '5" pipe', "inside"]
+    write(workdir, quoted[0])
+    for breaks in (True, False):
+        lines = read_landed_lines(spark, workdir, quoted_line_breaks=breaks).orderBy("line_no").collect()
+        assert [r.item_category for r in lines] == ['5" pipe', 'a "b", c']
