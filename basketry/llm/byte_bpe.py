@@ -4,8 +4,10 @@ Spark deals the texts out; inside each partition DuckDB does the merging. A
 text is cut into pieces by the tokenizer's split pattern. Every distinct piece
 starts as one token per byte. In each step of the recursion all neighbouring
 tokens join the table of possible merges, and each piece contracts its leftmost
-pair of the lowest rank; pieces without such a pair are finished. Decoding
-joins the ids with the vocabulary and puts the bytes together in order.
+pair of the lowest rank; pieces without such a pair are finished. Long pieces
+contract every place of that pair at once, where no merge of the new token could
+come first. Decoding joins the ids with the vocabulary and puts the bytes together
+in order.
 """
 
 from __future__ import annotations
@@ -30,28 +32,64 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Pieces merged, and ids decoded, by one query; this bounds DuckDB's memory.
-PIECES_PER_QUERY = 40_000
-IDS_PER_QUERY = 1_000_000
+PIECES_PER_QUERY = 20_000
+IDS_PER_QUERY = 500_000
+#: Bytes from which a piece counts as long.
+LONG_PIECE = 256
+#: Words and pieces a worker remembers, at about 250 bytes each.
+REMEMBERED_PIECES = 250_000
 
 MERGE = """
-WITH RECURSIVE step AS (
-    SELECT piece, ids, true AS live FROM bytes
+WITH RECURSIVE step(piece, ids) USING KEY (piece) AS (
+    SELECT piece, ids FROM bytes
     UNION ALL (
         WITH neighbours AS (
             SELECT piece, unnest(ids[:-2]) AS a, unnest(ids[2:]) AS b, generate_subscripts(ids[2:], 1) AS position
-            FROM step WHERE live
+            FROM step
         ), lowest AS (
             SELECT piece, min({'id': id, 'position': position}) AS pair
             FROM neighbours JOIN merges USING (a, b) GROUP BY piece
         )
-        SELECT piece,
-            CASE WHEN pair IS NULL THEN ids
-                 ELSE ids[:pair.position - 1] || [pair.id] || ids[pair.position + 2:] END,
-            pair IS NOT NULL
-        FROM step LEFT JOIN lowest USING (piece) WHERE live
+        SELECT piece, ids[:pair.position - 1] || [pair.id] || ids[pair.position + 2:]
+        FROM step JOIN lowest USING (piece)
     )
 )
-SELECT ids FROM step WHERE NOT live ORDER BY piece
+SELECT ids FROM step ORDER BY piece
+"""
+
+#: Tokens whose own merges all have higher ranks.
+FINAL = """
+CREATE TABLE final AS SELECT id FROM merges EXCEPT
+SELECT part FROM (SELECT a AS part, id FROM merges UNION ALL SELECT b, id FROM merges) WHERE id < part
+"""
+
+MERGE_LONG = """
+WITH RECURSIVE step(piece, ids) USING KEY (piece) AS (
+    SELECT piece, ids FROM bytes
+    UNION ALL (
+        WITH neighbours AS (
+            SELECT piece, unnest(ids[:-2]) AS a, unnest(ids[2:]) AS b, generate_subscripts(ids[2:], 1) AS position
+            FROM step
+        ), possible AS (
+            SELECT piece, id, position FROM neighbours JOIN merges USING (a, b)
+        ), lowest AS (
+            SELECT piece, min(id) AS id, min({'id': id, 'position': position}).position AS leftmost
+            FROM possible GROUP BY piece
+        ), places AS (
+            SELECT piece, id, position, position - row_number() OVER (PARTITION BY piece ORDER BY position) AS run
+            FROM possible JOIN lowest USING (piece, id) WHERE position = leftmost OR id IN (FROM final)
+        ), pairs AS (  -- of places that overlap in a run, every second one is free
+            SELECT piece, id, position FROM places
+            QUALIFY row_number() OVER (PARTITION BY piece, run ORDER BY position) % 2 = 1
+        ), chosen AS (
+            SELECT piece, any_value(id) AS id, list(position ORDER BY position) AS spots FROM pairs GROUP BY piece
+        )
+        SELECT piece, flatten(list_transform(range(1, len(spots) + 1), lambda k:
+            ids[CASE WHEN k = 1 THEN 1 ELSE spots[k - 1] + 2 END : spots[k] - 1] || [id])) || ids[spots[-1] + 2:]
+        FROM step JOIN chosen USING (piece)
+    )
+)
+SELECT ids FROM step ORDER BY piece
 """
 
 DECODE = """
@@ -69,6 +107,8 @@ def bpe(ranks_file: str) -> ByteBpe:
 class ByteBpe(WordEncoder):
     """Encodes and decodes with the tokens and ranks of a ``.tiktoken`` file."""
 
+    most_words = REMEMBERED_PIECES
+
     def __init__(self, ranks_file: str):
         super().__init__()
         with open(ranks_file, "rb") as lines:
@@ -83,19 +123,26 @@ class ByteBpe(WordEncoder):
             dtype=np.int32,
         ).reshape(-1, 3)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         latin = [token.decode("latin-1") for token in ranks]
         self.duck.register("merges", pa.table({"a": merges[:, 0], "b": merges[:, 1], "id": merges[:, 2]}))
+        self.duck.execute(FINAL)
         self.duck.register("vocabulary", pa.table({"id": pa.array(ranks.values(), pa.int32()), "latin": latin}))
 
     def merge(self, pieces: list[str]) -> Iterator[bytes]:
         """Ids of each piece as little-endian 32-bit integers."""
-        for at in range(0, len(pieces), PIECES_PER_QUERY):
-            raw = [piece.encode() for piece in pieces[at : at + PIECES_PER_QUERY]]
+        raw_pieces = [piece.encode() for piece in pieces]
+        at = 0
+        while at < len(raw_pieces):
+            # A long piece is merged alone, and ends a run of short ones.
+            end = next((i for i in range(at, min(at + PIECES_PER_QUERY, len(pieces))) if len(raw_pieces[i]) >= LONG_PIECE), at + PIECES_PER_QUERY)
+            query = MERGE_LONG if end == at else MERGE
+            raw = raw_pieces[at : max(end, at + 1)]
+            at += len(raw)
             ends = np.cumsum([0, *map(len, raw)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]))
             self.duck.register("bytes", pa.table({"piece": np.arange(len(raw), dtype=np.int32), "ids": ids}))
-            for batch in self.duck.sql(MERGE).to_arrow_reader():
+            for batch in self.duck.sql(query).to_arrow_reader():
                 merged, cuts = batch["ids"].flatten().to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
                 yield from (merged[a:b].tobytes() for a, b in zip(cuts - cuts[0], cuts[1:] - cuts[0], strict=False))
 
@@ -130,14 +177,24 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     stay null; other columns are not read.
     """
 
+    return _encode(docs, ranks_file, id_col, text_col, decoded=False)
+
+
+def encode_and_decode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """:func:`encode_texts` with the ``bytes`` that the ids decode to, by one worker per task."""
+    return _encode(docs, ranks_file, id_col, text_col, decoded=True)
+
+
+def _encode(docs: DataFrame, ranks_file: str, id_col: str, text_col: str, decoded: bool) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in sliced(whole)):
             ids, offsets = bpe(ranks_file).encode(batch["text"])
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.record_batch([batch["doc_id"], lists], names=["doc_id", "ids"])
+            found = pa.record_batch([batch["doc_id"], lists], names=["doc_id", "ids"])
+            yield found.append_column("bytes", pa.array(bpe(ranks_file).decode(ids, offsets), pa.binary())) if decoded else found
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + ", bytes binary" * decoded)
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:

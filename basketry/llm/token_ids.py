@@ -37,6 +37,8 @@ def word_encoder(tokenizer_file: str) -> LibraryEncoder:
 class WordEncoder(ABC):
     """Encodes arrays of texts and remembers the words it has encoded."""
 
+    most_words = REMEMBERED_WORDS
+
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
 
@@ -53,7 +55,7 @@ class WordEncoder(ABC):
 
     def remember(self, words: list[str], ids: dict[str, bytes]) -> None:
         """Keep the ids of new words while there is room."""
-        room = max(REMEMBERED_WORDS - len(self.known), 0)
+        room = max(self.most_words - len(self.known), 0)
         self.known.update((w, ids[w]) for w in words[:room] if len(w) <= 64)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -267,8 +267,15 @@ def test_byte_bpe_equals_tiktoken_and_decodes_back(docs, none):
     found = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, path), path).collect()
     want = [(row[0], plain.encode_ordinary(row[1] or ""), hashlib.md5((row[1] or "").encode()).hexdigest()) for row in texts()]
     assert sorted(map(str, want)) == sorted(str((r.doc_id, r.ids, hashlib.md5(r.bytes).hexdigest())) for r in found)
+    both = byte_bpe.encode_and_decode(docs, path).collect()
+    assert sorted(map(str, both)) == sorted(map(str, found))
     assert byte_bpe.encode_texts(none, path).count() == 0
 
+    rng = random.Random(8)
+    long = ["".join(rng.choices("abcdethi", k=k)) for k in (255, 256, 257, 700)] + ["x" * 100_000, "abab" * 9_999, "aab" * 999, "a"]
+    ids = [np.frombuffer(found, dtype="<u4").tolist() for found in byte_bpe.bpe(path).merge(long)]
+    assert ids == [plain.encode_ordinary(word) for word in long]
+
 
 def test_token_totals_follow_inserts_deletes_revisions_and_replays(spark):
     columns = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long"
