@@ -81,12 +81,13 @@ WITH RECURSIVE step(piece, ids) USING KEY (piece) AS (
         ), pairs AS (  -- of places that overlap in a run, every second one is free
             SELECT piece, id, position FROM places
             QUALIFY row_number() OVER (PARTITION BY piece, run ORDER BY position) % 2 = 1
-        ), chosen AS (
-            SELECT piece, any_value(id) AS id, list(position ORDER BY position) AS spots FROM pairs GROUP BY piece
+        ), tokens AS (
+            SELECT piece, unnest(ids) AS token, generate_subscripts(ids, 1) AS position FROM step
         )
-        SELECT piece, flatten(list_transform(range(1, len(spots) + 1), lambda k:
-            ids[CASE WHEN k = 1 THEN 1 ELSE spots[k - 1] + 2 END : spots[k] - 1] || [id])) || ids[spots[-1] + 2:]
-        FROM step JOIN chosen USING (piece)
+        SELECT piece, list(coalesce(pairs.id, token) ORDER BY position)
+        FROM tokens LEFT JOIN pairs USING (piece, position)
+        LEFT JOIN (SELECT piece, position + 1 AS position, true AS taken FROM pairs) USING (piece, position)
+        WHERE taken IS NULL GROUP BY piece HAVING count(pairs.id) > 0
     )
 )
 SELECT ids FROM step ORDER BY piece

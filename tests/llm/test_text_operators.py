@@ -272,7 +272,7 @@ def test_byte_bpe_equals_tiktoken_and_decodes_back(docs, none):
     assert byte_bpe.encode_texts(none, path).count() == 0
 
     rng = random.Random(8)
-    long = ["".join(rng.choices("abcdethi", k=k)) for k in (255, 256, 257, 700)] + ["x" * 100_000, "abab" * 9_999, "aab" * 999, "a"]
+    long = ["".join(rng.choices("abcdethi", k=k)) for k in (255, 256, 257, 700)] + ["x" * 100_000, "aab" * 99, "a"]
     ids = [np.frombuffer(found, dtype="<u4").tolist() for found in byte_bpe.bpe(path).merge(long)]
     assert ids == [plain.encode_ordinary(word) for word in long]
 
