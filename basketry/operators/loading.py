@@ -20,13 +20,16 @@ one row per partition before the shuffle. Copies are re-created by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.schema import TS
 from basketry.session import shuffle_partitions
+from basketry.sources.store import replace_partitions
 
 #: Largest number of copies one generator call emits.
 CHUNK = 10_000
@@ -109,17 +112,18 @@ def new_rows_by_key(batch: DataFrame, stored: DataFrame, keys, prune_column: str
     return replicate_rows(fresh, "_a")
 
 
-def restate_months(stored: DataFrame, batch: DataFrame, months, ts: str = TS) -> DataFrame:
-    """The stored table with the rows of ``months`` (first days) replaced by the batch's.
+def month_of(ts: str = TS) -> Column:
+    """First day of the month of a time; the partition of a stored table laid out by month."""
+    return F.trunc(F.to_date(ts), "month")
 
-    Other months and rows without a date stay as they are. Both sides are filtered
-    by ranges of ``ts`` that reach their scans; nothing is shuffled.
+
+def restate_months(path: str, batch: DataFrame, months: Sequence[date], ts: str = TS) -> None:
+    """Replace the rows of ``months`` (first days) in a stored table by those of ``batch``.
+
+    The table is partitioned by ``month``. Only the files of the given months are
+    written; a month for which the batch has no lines ends up empty.
     """
-    inside = F.lit(False)
-    for month in months:
-        start = F.lit(str(month)).cast("date")
-        inside = inside | ((F.col(ts) >= start.cast("timestamp_ntz")) & (F.col(ts) < F.add_months(start, 1).cast("timestamp_ntz")))
-    return stored.where(~F.coalesce(inside, F.lit(False))).unionByName(batch.where(inside).select(*stored.columns))
+    replace_partitions(batch.withColumn("month", month_of(ts)), path, "month", list(months))
 
 
 def reconcile(batch: DataFrame, stored: DataFrame, ts: str = TS) -> DataFrame:

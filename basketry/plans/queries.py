@@ -9,11 +9,14 @@ quantity outliers by population z-score at threshold 3.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, cohorts, sales, segments
 from basketry.schema import AMOUNT, PURCHASE_COLUMNS, SEGMENT_QUANTILES
-from basketry.sources.tables import loaded_purchases, purchase_lines
+from basketry.sources.tables import loaded_purchases, purchase_lines, read_table
 
 THRESHOLD = 3.0
 
@@ -387,10 +390,11 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_table_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored purchases table read back in full from its file table."""
-    from basketry.sources.store import TableTarget, read_table
+    from basketry.sources.store import TableTarget
+    from basketry.sources.store import read_table as read_stored
     from basketry.sources.tables import table_path
 
-    return read_table(spark, TableTarget(path=table_path(data_dir, "loaded_purchases")))
+    return read_stored(spark, TableTarget(path=table_path(data_dir, "loaded_purchases")))
 
 
 def reports_from_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,15 +420,61 @@ def reconcile_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Months whose lines were corrected at the source after they had been loaded.
-RESTATED_MONTHS = ("2023-03-01", "2023-04-01")
+RESTATED_MONTHS = (date(2023, 3, 1), date(2023, 4, 1))
 
 
 def restate_stored_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table after the corrected months were loaded anew, written as its next version."""
-    from basketry.operators.loading import restate_months
-    from basketry.session import materialize
+    """The stored table, laid out by month, after its corrected months were loaded anew."""
+    from basketry.operators.loading import month_of, restate_months
+    from basketry.session import scratch_path
+
+    path = scratch_path(spark, "stored-by-month")
+    loaded_purchases(spark, data_dir).withColumn("month", month_of()).write.partitionBy("month").parquet(path)
+    restate_months(path, enriched_lines(spark, data_dir), RESTATED_MONTHS)
+    return spark.read.parquet(path).drop("month")
+
+
+def erase_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that asked for it from stored purchases and landed text, and count what went per account."""
+    from basketry.functions.text import parse_integer
+    from basketry.operators.erasure import erase_accounts
+    from basketry.operators.loading import month_of
+    from basketry.operators.validation import drop_month
+    from basketry.session import scratch_path
+
+    stored, landed = scratch_path(spark, "stored-by-month"), scratch_path(spark, "landed-by-month")
+    loaded_purchases(spark, data_dir).withColumn("month", month_of()).write.partitionBy("month").parquet(stored)
+    _drops(spark, data_dir).withColumn("month", drop_month()).write.partitionBy("month").parquet(landed)
+    tables = {"stored_rows": (stored, "month", F.col("user_id")), "landed_lines": (landed, "month", parse_integer("user_id"))}
+    return erase_accounts(read_table(spark, data_dir, "erasure_requests"), tables)
+
+
+# -- monthly runs -------------------------------------------------------------
+
+
+def catch_up_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after every missed monthly run over the drop files was made up for."""
+    from basketry.operators.runs import catch_up
+    from basketry.session import scratch_path
+
+    return catch_up(_drops(spark, data_dir), read_table(spark, data_dir, "file_arrivals"), scratch_path(spark, "monthly-runs"))
+
+
+def monthly_sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's sales grew from run to run as later files arrived."""
+    from basketry.operators.runs import sales_as_known
+
+    return sales_as_known(_drops(spark, data_dir), read_table(spark, data_dir, "file_arrivals"))
+
+
+# -- items --------------------------------------------------------------------
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items most often bought with each item by the same buyer on the same day."""
+    from basketry.operators.baskets import companions
 
-    return materialize(restate_months(loaded_purchases(spark, data_dir), enriched_lines(spark, data_dir), RESTATED_MONTHS), "restated-table")
+    return companions(cleaned_lines(spark, data_dir))
 
 
 # -- buyers -------------------------------------------------------------------

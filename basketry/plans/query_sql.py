@@ -564,3 +564,65 @@ SELECT 'retention_monthly' AS report, cohort, period, users AS retained_users,
        CAST(users AS DOUBLE) / first_value(users) OVER (PARTITION BY cohort ORDER BY period) * 100 AS retention_rate
 FROM retained
 """.format(*SEGMENT_LABELS)
+
+#: The run that takes each drop file: the first of the month after its first arrival.
+_RUNS_CTE = """
+runs AS (
+    SELECT drop_file, CAST(date_trunc('month', min(arrived_at)) + INTERVAL 1 MONTH AS DATE) AS run_date
+    FROM file_arrivals WHERE arrived_at IS NOT NULL GROUP BY drop_file
+)"""
+
+MONTHLY_SALES_AS_KNOWN_SQL = f"""
+WITH {TYPED_DROPS_CTE.strip()}, {_RUNS_CTE.strip()},
+new AS (
+    SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS sales_month, run_date,
+           count(*) AS new_lines, sum(item_price * quantity) AS new_sales
+    FROM valid JOIN runs USING (drop_file) GROUP BY ALL
+)
+SELECT a.sales_month, a.run_date, a.new_lines, a.new_sales,
+       CAST(sum(b.new_lines) AS BIGINT) AS lines_to_date, sum(b.new_sales) AS sales_to_date
+FROM new a JOIN new b ON a.sales_month = b.sales_month AND b.run_date <= a.run_date
+GROUP BY ALL
+"""
+
+CATCH_UP_MONTHLY_RUNS_SQL = f"""
+WITH {TYPED_DROPS_CTE.strip()}, {_RUNS_CTE.strip()},
+lines AS (SELECT v.*, run_date FROM valid v JOIN runs USING (drop_file)),
+price AS (SELECT run_date, avg(item_price) AS m, stddev_pop(item_price) AS s FROM lines GROUP BY run_date),
+priced AS (SELECT l.* FROM lines l JOIN price USING (run_date) WHERE s > 0 AND abs((item_price - m) / s) <= 3),
+amount AS (SELECT run_date, avg(quantity) AS m, stddev_pop(quantity) AS s FROM priced GROUP BY run_date),
+cleaned AS (SELECT p.* FROM priced p JOIN amount USING (run_date) WHERE s > 0 AND abs((quantity - m) / s) <= 3),
+taken AS (
+    SELECT run_date, count(DISTINCT drop_file) AS files, count(*) AS landed_lines
+    FROM purchase_drops JOIN runs USING (drop_file) GROUP BY run_date
+)
+SELECT run_date, files, landed_lines,
+       landed_lines - (SELECT count(*) FROM lines l WHERE l.run_date = t.run_date) AS rejected_lines,
+       (SELECT count(*) FROM lines l WHERE l.run_date = t.run_date)
+           - (SELECT count(*) FROM cleaned c WHERE c.run_date = t.run_date) AS outlier_lines,
+       (SELECT count(*) FROM cleaned c WHERE c.run_date = t.run_date) AS appended_lines,
+       coalesce((SELECT sum(item_price * quantity) FROM cleaned c WHERE c.run_date = t.run_date), 0) AS total_amount
+FROM taken t
+"""
+
+ERASE_BUYERS_SQL = f"""
+WITH accounts AS (SELECT DISTINCT user_id FROM erasure_requests WHERE user_id IS NOT NULL),
+stored AS (SELECT user_id, count(*) AS n FROM loaded_purchases GROUP BY user_id),
+landed AS (SELECT {_int('user_id')} AS user_id, count(*) AS n FROM purchase_drops GROUP BY 1)
+SELECT user_id, coalesce(s.n, 0) AS stored_rows, coalesce(l.n, 0) AS landed_lines
+FROM accounts LEFT JOIN stored s USING (user_id) LEFT JOIN landed l USING (user_id)
+"""
+
+BOUGHT_TOGETHER_SQL = _with_cleaned(
+    """
+, bought AS (SELECT DISTINCT user_id, CAST(transaction_date AS DATE) AS day, item_id FROM cleaned),
+pairs AS (
+    SELECT a.item_id, b.item_id AS companion_id, count(*) AS baskets_together
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.day = b.day AND a.item_id <> b.item_id GROUP BY ALL
+),
+ranked AS (SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY baskets_together DESC, companion_id) AS rank, companion_id, baskets_together FROM pairs)
+SELECT item_id, rank, companion_id, baskets_together,
+       baskets_together / (SELECT count(*) FROM bought b WHERE b.item_id = r.item_id) AS share
+FROM ranked r WHERE rank <= 5
+"""
+)

@@ -1,8 +1,7 @@
 """The stored purchases table and report tables: file tables or JDBC tables.
 
 A :class:`TableTarget` names where a table lives: a folder of Parquet files,
-or a table reached over JDBC (for example the PostgreSQL database the
-original job loads into). Appends never swallow a write error.
+or a table reached over JDBC (for example in a PostgreSQL database). Appends never swallow a write error.
 
 JDBC notes: Spark commits a JDBC write per partition, so an append is not
 atomic across the whole batch; after a partial failure rerun the load with
@@ -14,7 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketry.session import materialize
 
 
 @dataclass(frozen=True)
@@ -71,3 +74,37 @@ def overwrite_table(df: DataFrame, target: TableTarget | str) -> None:
         df.write.jdbc(t.jdbc_url, t.table, mode="overwrite", properties={"truncate": "true", **t.properties})
     else:
         df.write.mode("overwrite").parquet(t.path)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A file table, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def in_partitions(column: str, dates: list) -> Column:
+    """Whether a date column holds one of ``dates``, of which one may be None."""
+    found = F.col(column).isin([d for d in dates if d is not None])
+    return found | F.col(column).isNull() if None in dates else F.coalesce(found, F.lit(False))
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, dates: list) -> DataFrame:
+    """Replace what the file table at ``path`` holds for the given ``dates`` of its
+    partition ``column`` by ``rows``, and return these. Files of other dates are not touched.
+
+    ``rows`` may come from the table itself: they are written elsewhere first. A date
+    without rows ends up empty. Running it again leaves the same rows.
+    """
+    rows = materialize(rows.where(in_partitions(column, dates)), "new-partitions")
+    filled = {r[0] for r in rows.select(column).distinct().collect()}
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if filled:
+        writer.partitionBy(column).parquet(path)
+    for date in set(dates) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if date is None else str(date)
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")
+    return rows

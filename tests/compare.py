@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("purchase_lines", "purchase_drops", "loaded_purchases")
+TABLES = ("purchase_lines", "purchase_drops", "loaded_purchases", "file_arrivals", "erasure_requests")
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

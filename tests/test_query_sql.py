@@ -61,6 +61,10 @@ CASES = {
     "monthly_buyer_flow": (Q.monthly_buyer_flow, S.MONTHLY_BUYER_FLOW_SQL),
     "reconcile_stored_table": (Q.reconcile_stored_table, S.RECONCILE_STORED_TABLE_SQL),
     "restate_stored_months": (Q.restate_stored_months, S.RESTATE_STORED_MONTHS_SQL),
+    "catch_up_monthly_runs": (Q.catch_up_monthly_runs, S.CATCH_UP_MONTHLY_RUNS_SQL),
+    "monthly_sales_as_known": (Q.monthly_sales_as_known, S.MONTHLY_SALES_AS_KNOWN_SQL),
+    "erase_buyers": (Q.erase_buyers, S.ERASE_BUYERS_SQL),
+    "bought_together": (Q.bought_together, S.BOUGHT_TOGETHER_SQL),
     "reports_from_stored_table": (Q.reports_from_stored_table, S.REPORTS_FROM_STORED_TABLE_SQL),
 }
 
