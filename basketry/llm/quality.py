@@ -95,25 +95,39 @@ def _ranges(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The largest share of good texts that the unlabelled scores allow.
 
-    Above any score, the unlabelled texts must hold at least the good share's
-    part of what the positives hold there. The tightest such bound is the share;
-    thresholds with few positives above them are too noisy to count.
+    Above any score, the unlabelled texts must hold at least the good share's part of
+    what the positives hold there. The tightest such bound is the share. Both sides are
+    samples, so each bound is taken a standard error lower: a share set too high would
+    hide bad texts.
     """
     cuts = np.quantile(positive, np.linspace(0, 0.9, 91))
-    above = [(unlabelled >= cut).mean() / (positive >= cut).mean() for cut in cuts]
-    return float(np.clip(min(above), 0.05, 0.98))
+    p = np.array([(positive >= cut).mean() for cut in cuts])
+    u = np.array([(unlabelled >= cut).mean() for cut in cuts])
+    low, high = u - np.sqrt(u * (1 - u) / len(unlabelled)), p + np.sqrt(p * (1 - p) / len(positive))
+    return float(np.clip((low / high).min(), 0.05, 0.98))
+
+
+def cross_fitted_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """:func:`estimate_prior` from scores of texts that their model has not seen, as a
+    model scores its own positives too high."""
+    halves = [(positive[i::2], unlabelled[i::2]) for i in range(2)]
+    found = []
+    for seen, (good, mixed) in zip(halves, halves[::-1], strict=True):
+        if all(map(len, (*seen, good, mixed))):
+            model = fit(*seen, 0.5)
+            found.append(estimate_prior(model.margin(good), model.margin(mixed)))
+    return float(np.mean(found)) if found else 0.5
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
     """Fit on the measures of trusted and of unlabelled texts.
 
-    Without a given ``prior``, a first fit supplies scores to estimate it from.
+    Without a given ``prior``, fits on either half supply scores to estimate it from.
     """
     if not len(positive) or not len(unlabelled):
         return QualityModel(np.zeros((MEASURES, 1)), np.zeros(2 * MEASURES), 0.0, 0.5)
     if prior is None:
-        first = fit(positive, unlabelled, 0.5)
-        prior = estimate_prior(first.margin(positive), first.margin(unlabelled))
+        prior = cross_fitted_prior(positive, unlabelled)
     edges = np.quantile(np.concatenate([positive, unlabelled]), np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T
     tails = np.quantile(positive, [0.002, 0.01, 0.99, 0.998], axis=0).T
     edges = np.sort(np.concatenate([edges, tails], axis=1), axis=1)

@@ -45,3 +45,9 @@ def test_documents_stay_when_labels_do_not_tell_them_apart(spark, medium_dir, wo
     docs = read_table(spark, medium_dir, "documents")
     read_table(spark, medium_dir, "labels").where(usable).write.parquet(table_path(workdir, "labels"))
     assert drop_toxic(spark, docs, workdir).count() == docs.count() > 0
+
+
+def test_the_class_prior_is_near_the_labelled_share(spark, medium_dir):
+    labels = read_table(spark, medium_dir, "labels")
+    share = labels.agg({"quality": "avg"}).first()[0]
+    assert abs(quality.train(read_table(spark, medium_dir, "documents"), labels).prior - share) < 0.1
