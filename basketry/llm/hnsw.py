@@ -4,7 +4,10 @@ Vectors are dealt to shards of a fixed target size. Each shard builds one graph:
 the bottom layer holds all its vectors, every layer above a sixteenth of the one
 below, and a node's neighbours lie in one row of a flat array per layer. A search
 descends greedily from the top layer and ends with a beam search at the bottom.
-Queries travel in blocks to every shard, and the shards' nearest rows are merged.
+A task loads the graph of its shard once and lets all blocks of queries stream past
+it; the shards' nearest rows are merged. Larger shards mean fewer copies of the
+queries, so ``shard_rows`` should grow with the memory of a task, at about 1 KB a row
+for vectors of 64 parts.
 
 Equal vectors share one node, so a vector that fills a third of the table cannot
 crowd out a graph's links. Whole blocks of points are inserted and searched at
@@ -23,10 +26,10 @@ from pyspark.sql import functions as F
 
 from basketry.session import materialize
 
-SHARD_ROWS = 12_000
+SHARD_ROWS = 25_000
 QUERY_BLOCK = 1024
 #: Links per node in the bottom layer, beam widths for building and searching, shrinkage per layer.
-LINKS, BUILD_BEAM, SEARCH_BEAM, SHRINK = 24, 48, 256, 16
+LINKS, BUILD_BEAM, SEARCH_BEAM, SHRINK = 24, 48, 512, 16
 SEED = 7
 
 
@@ -157,9 +160,9 @@ def _index(shard: pd.DataFrame) -> bytes:
     return pickle.dumps((build(unit(distinct[order])), distinct[order], members[:, 1], starts), protocol=5)
 
 
-def _nearest(index: bytes, ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+def _nearest(index: tuple, ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` nearest rows of one shard for each query of a block."""
-    graph, originals, members, starts = pickle.loads(index)
+    graph, originals, members, starts = index
     pool, _ = graph.search(unit(queries), max(SEARCH_BEAM, 4 * k))
     row, column = np.nonzero(pool >= 0)
     node = pool[row, column]
@@ -195,25 +198,30 @@ def nearest_neighbours(
     blocks = max(1, -(-rows.where("is_query").count() // QUERY_BLOCK))
 
     def index(shard: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"width": shard["width"][:1], "shard": shard["shard"][:1], "graph": [_index(shard)]})
+        return pd.DataFrame({"width": shard["width"][:1], "shard": shard["shard"][:1], "data": [_index(shard)]})
 
     def bundle(block: pd.DataFrame) -> pd.DataFrame:
         ids, parts = block["vec_id"].to_numpy(), np.array(block["vector"].tolist(), dtype=np.float64)
-        return pd.DataFrame({"width": block["width"][:1], "queries": [pickle.dumps((ids, parts), protocol=5)]})
-
-    graphs = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    graphs = materialize(graphs.groupBy("width", "shard").applyInPandas(index, "width int, shard int, graph binary"), "graphs")
-    queries = rows.where("is_query").withColumn("block", F.pmod(F.xxhash64(F.lit(SEED), "vec_id"), F.lit(blocks)).cast("int"))
-    queries = queries.groupBy("width", "block").applyInPandas(bundle, "width int, queries binary")
-    sent = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        return pd.DataFrame({"width": block["width"][:1], "data": [pickle.dumps((ids, parts), protocol=5)]})
 
     def search(batches):
+        index, place = None, None
         for batch in batches:
-            for graph, block in zip(batch["graph"], batch["queries"], strict=True):
-                yield _nearest(graph, *pickle.loads(block), k)
+            for width, shard, is_block, data in batch.itertuples(index=False):
+                if not is_block:
+                    index, place = pickle.loads(data), (width, shard)
+                elif place == (width, shard):
+                    yield _nearest(index, *pickle.loads(data), k)
 
-    found = sent.join(graphs, ["width", "shard"]).select("graph", "queries").repartition(shards * blocks)
-    found = found.mapInPandas(search, "query_id long, vec_id long, score double")
+    graphs = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    graphs = materialize(graphs.groupBy("width", "shard").applyInPandas(index, "width int, shard int, data binary"), "graphs")
+    queries = rows.where("is_query").withColumn("block", F.pmod(F.xxhash64(F.lit(SEED), "vec_id"), F.lit(blocks)).cast("int"))
+    queries = queries.groupBy("width", "block").applyInPandas(bundle, "width int, data binary")
+    sent = queries.select("width", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_block"), "data")
+    # A shard's task meets its graph first, then the blocks.
+    stream = graphs.select("width", "shard", F.lit(False).alias("is_block"), "data").unionByName(sent)
+    stream = stream.repartitionById(shards, F.col("shard")).sortWithinPartitions("width", "is_block")
+    found = stream.mapInPandas(search, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
