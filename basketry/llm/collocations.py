@@ -26,16 +26,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.bit_table import bit_table, is_set
 from basketry.llm.token_ids import sliced
 from basketry.operators.joins import attach_per_key
 from basketry.session import materialize
 
 #: Words of the longest phrases.
 LONGEST = 5
-#: Bits of the table of frequent words or pairs (8 MB), whatever the corpus size.
-BITS = 1 << 26
-#: Bits in one value of Spark's bitmap functions.
-BITMAP = 8 * 4096
 COUNTS = "lang string, phrase string, words int, f long"
 
 #: Per byte: its lower-case form (A-Z only), and 0 inside words, 1 for blanks, 2 between pieces.
@@ -109,22 +106,6 @@ def count_phrases(lang: str, texts: pa.Array, shortest: int, longest: int, word_
             yield counted(phrases, size, found)
 
 
-def is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the bit that stands for each hash is set."""
-    place = hashes & (BITS - 1)
-    return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-
-
-def bit_table(counts: DataFrame, place: Column) -> Broadcast:
-    """A table of ``BITS`` bits with those at the hashes ``place`` set, for the tasks."""
-    bit = place.bitwiseAND(F.lit(BITS - 1)) + 1
-    parts = counts.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    table = np.zeros((BITS // BITMAP, BITMAP // 8), dtype=np.uint8)
-    for row in parts.toLocalIterator():
-        table[row.part - 1] = np.frombuffer(row.bits, dtype=np.uint8)
-    return counts.sparkSession.sparkContext.broadcast(table.ravel())
-
-
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, its number of ``words`` and count ``f``, for all phrases that
     occur ``least`` times. The phrase null, of no words, has the count of all words."""

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketry.llm.bit_table import bit_table, is_set
 from basketry.llm.locators import LOCATOR, with_locator
 from basketry.session import materialize, scratch_path
 
@@ -121,14 +123,20 @@ def _folder(table: DataFrame) -> str:
 def _mixed_digests(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Digests held by more than one row whose full texts differ.
 
-    The smallest and largest text per digest are equal exactly when all are;
-    both reduce within each task first, so copies are not moved one by one.
+    Only texts whose digest has a hit are moved, but for a few that the table of bits
+    lets through by chance. The smallest and largest text per digest are equal exactly
+    when all are; both reduce within each task first, so copies are not moved one by one.
     """
     hits = groups.where("n > 1").select("digest")
-    return (
-        texts.select("digest", "text").groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
-        .where("low <> high").select("digest").join(hits, "digest", "left_semi")
-    )
+    bits = bit_table(hits, F.xxhash64("digest"))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(hashes: pd.Series) -> pd.Series:
+        return pd.Series(is_set(bits.value, hashes.to_numpy()))
+
+    repeated = texts.select("digest", "text").where(may_repeat(F.xxhash64("digest")))
+    extremes = repeated.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    return extremes.where("low <> high").select("digest").join(hits, "digest", "left_semi")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -122,6 +122,16 @@ def test_close_fingerprints_connect_like_brute_force(spark, tile):
     assert {v: found.get(v, v) for v in signed} == root
 
 
+def test_a_second_arrival_meets_the_same_state(spark, workdir):
+    arrivals = f"digest string, doc_id long, locator {exact_dedup.LOCATOR}"
+    for rows in ([("a", 1), ("b", 2), ("a", 3)], [("a", 2), ("c", 4), ("b", 9)]):
+        spark.createDataFrame([(d, i, ("f", i)) for d, i in rows], arrivals).write.mode("append").parquet(f"{workdir}/in")
+        stream = spark.readStream.schema(arrivals).parquet(f"{workdir}/in")
+        exact_dedup.remember_digests(stream, f"{workdir}/state", f"{workdir}/checkpoint").awaitTermination()
+    found = exact_dedup.read_state(spark, f"{workdir}/state").collect()
+    assert sorted((r.digest, r.keep.doc_id, r.n) for r in found) == [("a", 3, 3), ("b", 9, 2), ("c", 4, 1)]
+
+
 def test_near_copies_keep_one_row_per_group(docs, none):
     found = simhash.near_duplicates(docs).collect()
     assert len(found) == len(texts())
