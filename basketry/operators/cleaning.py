@@ -9,9 +9,8 @@ The outlier filters follow these semantics exactly:
 * filters run in sequence - the quantity statistics come from the rows that
   survived the price filter.
 
-Statistics are one global aggregate each (partial aggregation on every
-partition, one tiny final merge), brought to the driver as three scalars.
-The filter then uses literals, and a slightly widened range predicate is added
+The statistics of both filters come from one scan (:func:`outlier_stats`) and reach
+the driver as scalars. The filter then uses literals, and a slightly widened range predicate is added
 next to the exact test so Parquet can skip row groups; the exact z test still
 decides every row.
 """
@@ -20,8 +19,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +84,62 @@ def column_stats(df: DataFrame, column: str) -> ColumnStats:
     return ColumnStats(int(row["n"]), row["mean"], row["sd"])
 
 
+#: Ranges per doubling of the price in which :func:`outlier_stats` adds up rows.
+RANGES_PER_DOUBLING = 64
+
+
+def _moments(x: Column, name: str) -> list[Column]:
+    """Count, mean and population variance of ``x``, which :func:`_merged` can join."""
+    return [F.count(x).alias(f"{name}_n"), F.avg(x).alias(f"{name}_mean"), F.var_pop(x).alias(f"{name}_var")]
+
+
+def _merged(parts: list[Row], name: str) -> ColumnStats:
+    """Statistics of all rows from those of disjoint parts of them."""
+    rows = sum(part["rows"] for part in parts)
+    known = [(part[f"{name}_n"], part[f"{name}_mean"], part[f"{name}_var"]) for part in parts if part[f"{name}_n"]]
+    n = sum(count for count, _, _ in known)
+    if not n:
+        return ColumnStats(rows, None, None)
+    mean = math.fsum(count * own for count, own, _ in known) / n
+    squares = math.fsum(count * (variance + (own - mean) ** 2) for count, own, variance in known)
+    return ColumnStats(rows, mean, math.sqrt(squares / n))
+
+
+def outlier_stats(
+    df: DataFrame, price: str = PRICE, quantity: str = QUANTITY, threshold: float = 3.0, on_constant: str = "drop"
+) -> tuple[ColumnStats, ColumnStats]:
+    """Price statistics of all rows, and quantity statistics of those that pass the price filter.
+
+    The price filter is not known before its statistics are, so one scan adds up both
+    columns in narrow ranges of the price: at most a few thousand, however many rows there
+    are. Ranges that pass or fail as a whole are merged. Only where a bound of the filter
+    falls between two prices of one range are that range's rows read again.
+    """
+    p, q = (F.when(F.abs(F.col(c).cast("double")) != float("inf"), F.col(c).cast("double")) for c in (price, quantity))
+    near = F.floor(F.log2(F.abs(p)) * RANGES_PER_DOUBLING)
+    counted = [F.count(F.lit(1)).alias("rows"), *_moments(q, "quantity")]
+    ranges = (
+        df.groupBy(F.signum(p).alias("sign"), near.alias("near"))
+        .agg(*counted, *_moments(p, "price"), F.min(p).alias("low"), F.max(p).alias("high"))
+        .collect()
+    )
+    stats = _merged(ranges, "price")
+    if not stats.usable:
+        return stats, _merged(ranges if on_constant == "keep" else [], "quantity")
+
+    def side(value: float) -> int:
+        z = (value - stats.mean) / stats.sd
+        return 0 if abs(z) <= threshold else (1 if z > 0 else -1)
+
+    finite = [(part, side(part["low"]), side(part["high"])) for part in ranges if part["low"] is not None]
+    kept = [part for part, low, high in finite if low == high == 0]
+    cut = [F.col(price).between(part["low"], part["high"]) for part, low, high in finite if low != high]
+    if cut:
+        again = df.where(reduce(or_, cut)).where(keep_condition(df, price, stats, threshold))
+        kept.append(again.agg(*counted).first())
+    return stats, _merged(kept, "quantity")
+
+
 def zscore(column: str, stats: ColumnStats) -> Column:
     """Signed standard score of ``column`` under ``stats`` (null if unusable)."""
     if not stats.usable:
@@ -225,15 +282,16 @@ def cleanse(
     """The cleaning step: drop incomplete rows, optionally collapse repeated
     rows, then remove price outliers and then quantity outliers.
 
-    Two small jobs compute the statistics; the result is a lazy DataFrame whose
+    One scan computes the statistics; the result is a lazy DataFrame whose own
     scan carries the pushed-down bounds of both filters.
     """
     complete = drop_incomplete(df)
     if dedupe:
-        # Two statistics jobs and the result read the distinct rows; they are shuffled once.
+        # The statistics and the result read the distinct rows; they are shuffled once.
         complete = materialize(deduplicate(complete), "distinct-lines")
-    after_price = filter_zscore(complete, price, threshold, on_constant=on_constant)
-    return filter_zscore(after_price, quantity, threshold, on_constant=on_constant)
+    p, q = outlier_stats(complete, price, quantity, threshold, on_constant)
+    after_price = filter_zscore(complete, price, threshold, p, on_constant)
+    return filter_zscore(after_price, quantity, threshold, q, on_constant)
 
 
 def cleaning_stats(
@@ -244,9 +302,8 @@ def cleaning_stats(
 ) -> CleaningStats:
     """Counts, means and deviations behind :func:`cleanse`, for auditing."""
     complete = drop_incomplete(df)
-    p = column_stats(complete, price)
+    p, q = outlier_stats(complete, price, quantity, threshold)
     after_price = complete.where(keep_condition(complete, price, p, threshold))
-    q = column_stats(after_price, quantity)
     rows_after_quantity = after_price.where(keep_condition(after_price, quantity, q, threshold)).count()
     return CleaningStats(p.rows, p, q.rows, q, rows_after_quantity)
 
@@ -261,13 +318,12 @@ def outlier_rows(
     stage that removed them and their signed z-score (null when the deviation
     was zero, in which case every row entering that stage is removed)."""
     complete = drop_incomplete(df)
-    p = column_stats(complete, price)
+    p, q = outlier_stats(complete, price, quantity, threshold)
     p_keep = keep_condition(complete, price, p, threshold)
     price_out = complete.where(~p_keep).select(
         *df.columns, F.lit("price").alias("stage"), zscore(price, p).alias("z_score")
     )
     after_price = complete.where(p_keep)
-    q = column_stats(after_price, quantity)
     q_keep = keep_condition(after_price, quantity, q, threshold)
     quantity_out = after_price.where(~q_keep).select(
         *df.columns, F.lit("quantity").alias("stage"), zscore(quantity, q).alias("z_score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning
@@ -127,3 +128,18 @@ def test_an_infinite_price_costs_only_its_own_row(spark):
     assert sorted((r.item_price, r.quantity) for r in found.collect()) == sorted(prices)
     infinite = cleaning.outlier_rows(lines_with(spark, [*prices, (float("inf"), 1)])).collect()
     assert [(r.stage, r.z_score) for r in infinite] == [("price", float("inf"))]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 1.5, 3.0])
+@pytest.mark.parametrize("ranges", [0.01, 64])
+def test_one_scan_gives_the_statistics_of_both_filters(spark, monkeypatch, threshold, ranges):
+    # With wide ranges the filter's bounds fall inside them, so their rows are read again.
+    monkeypatch.setattr(cleaning, "RANGES_PER_DOUBLING", ranges)
+    pairs = [(price, 1 + (7 * i) % 23) for i, price in enumerate([0.0, -3.5, 2.0, 100.0, 100.01, 99.5, 250.0, float("inf"), 7.25] * 5 + [1e6])]
+    df = lines_with(spark, pairs, partitions=3)
+    price, quantity = cleaning.outlier_stats(df, threshold=threshold)
+    first = cleaning.column_stats(df, "item_price")
+    second = cleaning.column_stats(cleaning.filter_zscore(df, "item_price", threshold, first), "quantity")
+    for got, want in ((price, first), (quantity, second)):
+        assert got.rows == want.rows
+        assert (got.mean, got.sd) == pytest.approx((want.mean, want.sd))
