@@ -12,9 +12,11 @@ table because the cut points and the labelling both read them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,51 +141,94 @@ def _assign(x, centers):
     return best
 
 
+#: Halvings that one split of a block of values makes: it yields at most 2**15 blocks.
+SPLIT_BITS = 15
+
+
+class _Blocks:
+    """Values in ascending order as blocks with counts and sums.
+
+    The distinct values lie in a sorted table. The driver holds one row per block of
+    neighbouring values (``low``, ``high``, ``n``, ``sum``, ``bits``: the block's width in
+    halvings). A question that falls inside a block splits only that block, by a read that
+    the table's sort order keeps to few row groups.
+    """
+
+    def __init__(self, values: DataFrame):
+        counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        ordered = counted.repartitionByRange("v").sortWithinPartitions("v")
+        self.ordered = materialize(ordered.withColumn("place", F.monotonically_increasing_id()), "ordered-values")
+        bits = max(0, self.ordered.count().bit_length() - SPLIT_BITS)
+        self.rows = self._read(F.lit(True), bits)
+
+    def _read(self, where, bits: int) -> np.ndarray:
+        blocks = (
+            self.ordered.where(where)
+            .groupBy(F.shiftright("place", bits))
+            .agg(F.min("v"), F.max("v"), F.sum("n"), F.sum(F.col("v") * F.col("n")))
+            .collect()
+        )
+        return np.array(sorted((*block[1:], bits) for block in blocks), dtype=float).reshape(-1, 5)
+
+    def split(self, cut: np.ndarray) -> None:
+        """Replace the blocks marked in ``cut`` by narrower ones."""
+        finer = [self._read(F.col("v").between(low, high), max(0, int(bits) - SPLIT_BITS)) for low, high, _, _, bits in self.rows[cut]]
+        rows = np.vstack([self.rows[~cut], *finer])
+        self.rows = rows[np.argsort(rows[:, 0])]
+
+    def at_rank(self, rank: int) -> float:
+        """The value at a 0-based rank."""
+        while True:
+            block = np.searchsorted(np.cumsum(self.rows[:, 2]), rank, side="right")
+            if self.rows[block, 0] == self.rows[block, 1]:
+                return float(self.rows[block, 0])
+            self.split(np.arange(len(self.rows)) == block)
+
+    def clusters(self, centers: list[float]) -> np.ndarray:
+        """The nearest center of every block, after splitting those that a border cuts."""
+        while True:
+            low, high = (np.abs(self.rows[:, side, None] - np.array(centers)).argmin(axis=1) for side in (0, 1))
+            if (low == high).all():
+                return low
+            self.split(low != high)
+
+
 def kmeans_1d(
     totals: DataFrame, column: str = AMOUNT, k: int = 3
 ) -> tuple[DataFrame, KMeansResult]:
-    """Lloyd's k-means on one numeric column, run as Spark aggregations.
+    """Lloyd's k-means on one numeric column.
 
     Start centers are the smallest value, the value at rank floor((n-1)/2) and
     the largest (for k = 3; in general k evenly spaced ranks). Each round assigns
     every row to the nearest center (ties to the lower index) and moves each
     center to the mean of its rows; a center without rows keeps its value. It
-    stops when no assignment changes. In one dimension assignments are
-    intervals, so unchanged cluster sizes mean unchanged assignments.
+    stops when no assignment changes.
 
-    Returns the rows with ``cluster`` and ``center`` added, and the result.
-    """
-    n = totals.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        empty = totals.withColumn("cluster", F.lit(0).cast("bigint")).withColumn("center", F.lit(0.0)).where(F.lit(False))
-        return empty, KMeansResult(tuple(), tuple(), 0)
-    from basketry.operators.quantiles import order_statistics
+    In one dimension clusters are intervals, so the rounds work on counts and sums of
+    blocks of neighbouring values. The data is passed over to build the blocks, not in each
+    round; a round reads again only the few blocks that a cluster border newly cuts.
 
-    ranks = [((n - 1) * j) // (k - 1) if k > 1 else 0 for j in range(k)]
-    starts = order_statistics(totals, column, [(r, r) for r in ranks], n)
-    centers = [float(s[0]) for s in starts]
+    Returns the rows with ``cluster`` and ``center`` added, and the result. Rows whose
+    value is null or NaN are left out.
+    """
     x = F.col(column).cast("double")
-    # Rounds read only the value column; it is cached for them (memory, then
-    # disk) and released afterwards. A lost block is recomputed from ``totals``.
-    values = totals.select(x.alias("_x")).where(F.col("_x").isNotNull()).persist()
-    v = F.col("_x")
-    sizes: tuple[int, ...] | None = None
-    try:
-        for rounds in count(1):
-            rows = (
-                values.groupBy(_assign(v, centers).alias("c"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"))
-                .collect()
-            )
-            got = {r["c"]: (r["n"], r["s"]) for r in rows}
-            new_sizes = tuple(got.get(j, (0, 0.0))[0] for j in range(k))
-            new_centers = [got[j][1] / got[j][0] if j in got else centers[j] for j in range(k)]
-            if new_sizes == sizes:
-                break
-            sizes = new_sizes
-            centers = new_centers
-    finally:
-        values.unpersist()
+    totals = totals.where(x.isNotNull() & ~F.isnan(x))
+    blocks = _Blocks(totals.select(x.alias("v")))
+    if not len(blocks.rows):
+        empty = totals.withColumn("cluster", F.lit(0).cast("bigint")).withColumn("center", F.lit(0.0))
+        return empty, KMeansResult(tuple(), tuple(), 0)
+    n = int(blocks.rows[:, 2].sum())
+    centers = [blocks.at_rank(((n - 1) * j) // (k - 1) if k > 1 else 0) for j in range(k)]
+    before = None
+    for rounds in count(1):
+        cluster = blocks.clusters(centers)
+        sizes = tuple(int(blocks.rows[cluster == j, 2].sum()) for j in range(k))
+        # The clusters' order on the line and their sizes tell all assignments.
+        assignment = [(j, sizes[j]) for j in dict.fromkeys(cluster.tolist())]
+        if assignment == before:
+            break
+        before = assignment
+        centers = [math.fsum(blocks.rows[cluster == j, 3]) / sizes[j] if sizes[j] else centers[j] for j in range(k)]
     assigned = _assign(x, centers)
     center_expr = F.element_at(F.array(*[F.lit(c) for c in centers]), assigned + 1)
     out = totals.withColumn("cluster", assigned.cast("bigint")).withColumn("center", center_expr)

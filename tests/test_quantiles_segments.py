@@ -112,3 +112,21 @@ def test_kmeans_query_matches_brute_force_on_tables(spark, medium_dir):
     for i, u in enumerate(users):
         assert got[u][0] == expect_assign[i]
         assert got[u][1] == pytest.approx(expect_centers[expect_assign[i]], rel=1e-9)
+
+
+@pytest.mark.parametrize("bits", [1, 3, 15])
+def test_kmeans_splits_blocks_exactly(spark, monkeypatch, bits):
+    monkeypatch.setattr(segments, "SPLIT_BITS", bits)
+    rng = np.random.default_rng(5)
+    # Many equal totals, one far outlier and a missing total.
+    values = [*rng.lognormal(3, 1, 300).round(1), *[20.0] * 150, -5.0, 90_000.0]
+    totals = spark.createDataFrame([*enumerate(map(float, values)), (-1, None)], "user_id long, total_amount double")
+    out, fit = segments.kmeans_1d(totals, "total_amount", 3)
+    expect_assign, expect_centers = _lloyd(values)
+    assert {r.user_id: r.cluster for r in out.collect()} == dict(enumerate(expect_assign))
+    assert fit.centers == pytest.approx(expect_centers)
+
+
+def test_kmeans_without_totals(spark):
+    out, fit = segments.kmeans_1d(spark.createDataFrame([(1, None)], "user_id long, total_amount double"))
+    assert (out.count(), fit.sizes) == (0, ())
