@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import attach_per_key
 from basketry.schema import ITEM, TS, USER
 from basketry.session import materialize
 
@@ -48,6 +49,27 @@ def companions(lines: DataFrame, best: int = 5, large: int = LARGE_BASKET) -> Da
     ).withColumn("rank", F.col("rank").cast("bigint"))
 
 
+def recommend(lines: DataFrame, best: int = 5) -> DataFrame:
+    """The ``best`` items to recommend to each buyer: companions of what they bought that
+    they have not bought.
+
+    Candidates are ordered by how many of the buyer's items have them as a companion
+    (``supporting_items``), then by the baskets that hold both, then by item.
+    """
+    held = materialize(lines.select(USER, ITEM).na.drop().distinct(), "items-of-buyers")
+    offer = F.collect_list(F.struct("companion_id", "baskets_together")).alias("offers")
+    offers = companions(lines, best).groupBy(ITEM).agg(offer)
+    offers = offers.join(held.groupBy(ITEM).agg(F.count("*").alias("buyers")), ITEM)
+    # A popular item's buyers stay where they are; its few companions are sent to them.
+    offered = attach_per_key(held, offers, ITEM, "buyers", held.count()).select(USER, F.inline("offers"))
+    candidates = offered.groupBy(USER, F.col("companion_id").alias(ITEM)).agg(
+        F.count("*").alias("supporting_items"), F.sum("baskets_together").alias("baskets_together")
+    )
+    order = Window.partitionBy(USER).orderBy(F.desc("supporting_items"), F.desc("baskets_together"), ITEM)
+    ranked = candidates.join(held, [USER, ITEM], "left_anti").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    return ranked.select(USER, F.col("rank").cast("bigint").alias("rank"), ITEM, "supporting_items", "baskets_together")
+
+
 def _block_pairs(bought: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of items and the number ``n`` of large baskets that hold both."""
     rows, items = bought.agg(F.count("*"), F.count_distinct("item")).first()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.quantiles import order_statistics
-from basketry.schema import AMOUNT, TS, USER
+from basketry.schema import AMOUNT, ITEM, TS, USER
 from basketry.session import materialize
 
 
@@ -61,3 +61,44 @@ def monthly_flow(lines: DataFrame, user: str = USER, ts: str = TS) -> DataFrame:
     months = active.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null")
     months = months.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
     return months.join(counts, "month", "left").na.fill(0)
+
+
+def month_features(lines: DataFrame, user: str = USER, item: str = ITEM, ts: str = TS, amount: str = AMOUNT) -> DataFrame:
+    """One row per buyer and month, from the buyer's first month to the last of all, with what
+    was known by then and whether the buyer bought in the next month.
+
+    ``items_12_months`` counts distinct items without keeping sets: a purchase holds its item
+    for twelve months or until the item is bought again, so months only add up the items
+    that come and go. Windows run over at most one row per buyer and month.
+    """
+    number = F.year(ts) * 12 + F.month(ts) - 1
+    latest = lines.agg(F.max(number)).first()[0]
+    bought = lines.groupBy(user, item, number.alias("m")).agg(F.sum(amount).alias("a"))
+    again = F.lead("m").over(Window.partitionBy(user, item).orderBy("m"))
+    held = bought.withColumn("until", F.least(F.col("m") + 12, again))
+    comes = F.struct(F.col("m").alias("month_no"), F.col("a").alias("amount"), F.lit(1).alias("active"), F.lit(1).alias("items"))
+    goes = F.struct(F.col("until").alias("month_no"), F.lit(0.0).alias("amount"), F.lit(0).alias("active"), F.lit(-1).alias("items"))
+    events = held.select(user, F.inline(F.array(comes, goes))).where(F.col("month_no") <= F.lit(latest))
+    monthly = events.groupBy(user, "month_no").agg(F.sum("amount").alias("amount"), F.max("active").alias("active"), F.sum("items").alias("items"))
+
+    own = Window.partitionBy(user).orderBy("month_no")
+    known = monthly.select(
+        user, "month_no", "amount", "active",
+        F.sum("active").over(own).alias("active_months"),
+        F.sum("items").over(own).alias("items_12_months"),
+        F.max(F.when(F.col("active") == 1, F.col("month_no"))).over(own).alias("last_active"),
+        F.coalesce(F.lead("month_no").over(own) - 1, F.lit(latest)).alias("through"),
+    )
+    # What is known stays so until the next event; the months up to it repeat the row.
+    filled = known.withColumn("at", F.explode(F.sequence("month_no", "through")))
+    event = F.col("at") == F.col("month_no")
+    by_month = Window.partitionBy(user).orderBy("at")
+    return filled.select(
+        user,
+        F.make_date(F.floor(F.col("at") / 12).cast("int"), F.col("at") % 12 + 1, F.lit(1)).alias("month"),
+        "active_months",
+        (F.col("at") - F.col("last_active")).cast("bigint").alias("months_since_purchase"),
+        F.round(F.sum(F.when(event, F.col("amount")).otherwise(0.0)).over(by_month.rowsBetween(-2, 0)), 2).alias("amount_3_months"),
+        "items_12_months",
+        F.lead(event & (F.col("active") == 1)).over(by_month).alias("bought_next_month"),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.schema import AMOUNT, CATEGORY, PRICE, QUANTITY, TS, USER
+from basketry.schema import AMOUNT, CATEGORY, ITEM, PRICE, QUANTITY, TS, USER
 
 
 def with_total_amount(df: DataFrame, price: str = PRICE, quantity: str = QUANTITY, name: str = AMOUNT) -> DataFrame:
@@ -161,3 +161,44 @@ def stored_daily_sales(df: DataFrame, ts: str = TS, amount: str = AMOUNT) -> Dat
         .groupBy(day)
         .agg(F.count(F.lit(1)).alias("lines"), _amount_sum(amount).alias("total_sales"))
     )
+
+
+def sales_change(df: DataFrame, item: str = ITEM, quantity: str = QUANTITY, ts: str = TS, amount: str = AMOUNT) -> DataFrame:
+    """Each month's change in sales, split into volume, price and range effects.
+
+    An item sold in this month and the one before changes sales by its units at the old
+    mean price (``volume_effect``) and by its mean price at the new units
+    (``price_effect``). The whole change of other items is ``range_effect``. The first
+    month has no row; months without lines have one.
+
+    An item's month counts once as the present and once, a month later, as the past, so
+    one aggregation brings both together without a join.
+    """
+    df = _amount(df, amount)
+    month = F.trunc(F.to_date(ts), "month")
+    sold = df.groupBy(item, month.alias("month")).agg(F.sum(amount).alias("a"), F.sum(quantity).alias("q"))
+    nothing = [F.lit(0.0), F.lit(0).cast("bigint")]
+
+    def role(month: Column, now: list, past: list) -> Column:
+        names = ("month", "a1", "q1", "a0", "q0")
+        return F.struct(*[value.alias(name) for name, value in zip(names, [month, *now, *past], strict=True)])
+
+    own = [F.col("a"), F.col("q")]
+    roles = F.array(role(F.col("month"), own, nothing), role(F.add_months("month", 1), nothing, own))
+    pairs = sold.select(item, F.inline(roles)).groupBy(item, "month").agg(*[F.sum(c).alias(c) for c in ("a1", "q1", "a0", "q0")])
+    both = (F.col("q0") > 0) & (F.col("q1") > 0)
+    parts = {
+        "total_sales": F.col("a1"),
+        "sales_change": F.col("a1") - F.col("a0"),
+        "volume_effect": F.when(both, (F.col("q1") - F.col("q0")) * F.col("a0") / F.col("q0")),
+        "price_effect": F.when(both, F.col("a1") - F.col("q1") * F.col("a0") / F.col("q0")),
+        "range_effect": F.when(~both, F.col("a1") - F.col("a0")),
+    }
+    changes = pairs.groupBy("month").agg(*[F.sum(value).alias(name) for name, value in parts.items()])
+    # The months seen end one after the last, where everything is past.
+    span = changes.agg(F.min("month").alias("first"), F.max("month").alias("after"))
+    months = span.select("first", "after", F.explode(F.expr("sequence(first, after, interval 1 month)")).alias("month"))
+    months = months.where("month > first AND month < after").select("month")
+    return months.join(changes, "month", "left").select(
+        "month", *[F.round(F.coalesce(F.col(name), F.lit(0.0)), 2).alias(name) for name in parts]
+    )

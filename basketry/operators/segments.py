@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.quantiles import approx_quantiles, exact_quantiles
 from basketry.operators.sales import user_spend
-from basketry.schema import AMOUNT, CATEGORY, SEGMENT_LABELS, SEGMENT_QUANTILES, USER
+from basketry.schema import AMOUNT, CATEGORY, SEGMENT_LABELS, SEGMENT_QUANTILES, TS, USER
 from basketry.session import materialize
 
 
@@ -121,6 +121,48 @@ def top_categories_per_segment(
     return ranked.where(F.col("rank") <= n).select(name, "rank", category, amount)
 
 
+def dashboard_totals(
+    lines: DataFrame, segments: DataFrame, user: str = USER, ts: str = TS, category: str = CATEGORY, amount: str = AMOUNT, name: str = "segment"
+) -> DataFrame:
+    """Sales, lines and distinct buyers by month, category and segment, and all coarser views.
+
+    A label that a view leaves out is null; ``lines`` must have no null labels. Buyers are
+    counted exactly: lines are first added up per buyer, month and category, so that every
+    view has one row per buyer. A buyer has one segment, so views without it add up those
+    with it.
+    """
+    month = F.trunc(F.to_date(ts), "month").alias("month")
+    sums = [F.sum(c).alias(c) for c in (amount, "lines")]
+    per_buyer = lines.groupBy(user, month, category).agg(F.sum(amount).alias(amount), F.count(F.lit(1)).alias("lines"))
+    labelled = per_buyer.join(segments.select(user, name), user)
+    of_buyer = [F.col(user), F.col(name)]
+    kept = [[F.col("month"), F.col(category)], [F.col("month")], [F.col(category)], []]
+    buyers = labelled.groupingSets([of_buyer + labels for labels in kept], user, name, "month", category).agg(*sums)
+    split = buyers.groupBy("month", category, name).agg(*sums, F.count(F.lit(1)).alias("buyers"))
+    views = [F.col("month"), F.col(category)]
+    both = split.groupingSets([[*views, F.col(name)], views], "month", category, name).agg(*sums, F.sum("buyers").alias("buyers"))
+    return both.select("month", category, name, F.round(amount, 2).alias(amount), "lines", "buyers")
+
+
+def stored_segments(stored: DataFrame, path: str) -> DataFrame:
+    """Write the segment of every buyer in a stored table, by totals in whole cents, to ``path``."""
+    totals = materialize(user_totals(stored).withColumn(AMOUNT, F.round(AMOUNT, 2)), "stored-totals")
+    label_segments(totals, spend_cutpoints(totals)).write.parquet(path)
+    return stored.sparkSession.read.parquet(path)
+
+
+def segment_changes(before: DataFrame, after: DataFrame, user: str = USER, amount: str = AMOUNT, name: str = "segment") -> DataFrame:
+    """Buyers whose segment in ``after`` is new or differs from that in ``before``.
+
+    Applied to the old segments, the rows returned give the new ones. Buyers that only
+    ``before`` knows are left out, as a load removes nobody.
+    """
+    old = before.select(user, F.col(name).alias("old_segment"), F.col(amount).alias("old_total"))
+    new = after.select(user, F.col(name).alias("new_segment"), F.col(amount).alias("new_total"))
+    changed = new.join(old, user, "left").where(~F.col("old_segment").eqNullSafe(F.col("new_segment")))
+    return changed.select(user, "old_segment", "new_segment", "old_total", "new_total")
+
+
 @dataclass(frozen=True)
 class KMeansResult:
     """Final centers, cluster sizes and the number of assignment rounds."""

@@ -165,6 +165,11 @@ def stored_table_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.stored_daily_sales(loaded_purchases(spark, data_dir))
 
 
+def explain_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in sales, split into volume, price and range effects."""
+    return sales.sales_change(enriched_lines(spark, data_dir))
+
+
 # -- segments -----------------------------------------------------------------
 
 
@@ -217,6 +222,28 @@ def top_categories_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.top_categories_per_segment(lines, segs, 3)
 
 
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, lines and buyers by month, category and segment, with all coarser views."""
+    lines = enriched_lines(spark, data_dir)
+    segs, _ = segments.segment_users(lines)
+    return segments.dashboard_totals(lines, segs)
+
+
+def sync_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers whose segment is new or changed after the cleaned lines were loaded."""
+    from basketry.operators.loading import new_rows
+    from basketry.session import materialize, scratch_path
+    from basketry.sources.store import append_table
+
+    stored = scratch_path(spark, "stored")
+    append_table(loaded_purchases(spark, data_dir), stored)
+    before = segments.stored_segments(spark.read.parquet(stored), scratch_path(spark, "segments-before"))
+    batch = enriched_lines(spark, data_dir)
+    append_table(materialize(new_rows(batch, spark.read.parquet(stored)), "new-rows"), stored)
+    after = segments.stored_segments(spark.read.parquet(stored), scratch_path(spark, "segments-after"))
+    return segments.segment_changes(before, after)
+
+
 def kmeans_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three spend clusters of buyers by one-dimensional k-means."""
     from basketry.session import materialize
@@ -477,9 +504,35 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return companions(cleaned_lines(spark, data_dir))
 
 
+def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items to recommend next to each buyer."""
+    from basketry.operators.baskets import recommend
+
+    return recommend(cleaned_lines(spark, data_dir))
+
+
+def repair_price_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices typed in cents and their corrections; all lines are written with corrected prices."""
+    from basketry.operators.price_slips import mark_slips, repaired
+    from basketry.session import scratch_path
+
+    marked = mark_slips(purchase_lines(spark, data_dir))
+    repaired(marked).write.parquet(scratch_path(spark, "repaired-lines"))
+    return marked.where("corrected_price IS NOT NULL").select(
+        "user_id", "item_id", "transaction_date", "item_price", "usual_price", "corrected_price"
+    )
+
+
 # -- buyers -------------------------------------------------------------------
 
 
+def buyer_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer and month, what was known by then and whether they bought in the next month."""
+    from basketry.operators.buyers import month_features
+
+    return month_features(enriched_lines(spark, data_dir))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
     from basketry.operators.buyers import rfm_scores as scores

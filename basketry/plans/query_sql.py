@@ -626,3 +626,103 @@ SELECT item_id, rank, companion_id, baskets_together,
 FROM ranked r WHERE rank <= 5
 """
 )
+
+RECOMMEND_ITEMS_SQL = f"""
+WITH companions AS ({BOUGHT_TOGETHER_SQL}),
+{CLEANED_LINES_CTE.format(threshold="3").strip()},
+held AS (SELECT DISTINCT user_id, item_id FROM cleaned),
+candidates AS (
+    SELECT user_id, companion_id AS item_id, count(*) AS supporting_items,
+           CAST(sum(baskets_together) AS BIGINT) AS baskets_together
+    FROM held JOIN companions USING (item_id) GROUP BY ALL
+)
+SELECT user_id, row_number() OVER best AS rank, item_id, supporting_items, baskets_together
+FROM candidates ANTI JOIN held USING (user_id, item_id)
+WINDOW best AS (PARTITION BY user_id ORDER BY supporting_items DESC, baskets_together DESC, item_id)
+QUALIFY rank <= 5
+"""
+
+REPAIR_PRICE_SLIPS_SQL = """
+WITH usual AS (
+    SELECT item_id, median(item_price) AS usual_price FROM purchase_lines
+    WHERE item_id IS NOT NULL AND isfinite(item_price) GROUP BY item_id
+)
+SELECT user_id, item_id, transaction_date, item_price, usual_price, item_price / 100 AS corrected_price
+FROM purchase_lines JOIN usual USING (item_id)
+WHERE usual_price > 0 AND isfinite(item_price) AND item_price >= 50 * usual_price
+"""
+
+BUYER_MONTH_FEATURES_SQL = _with_cleaned(
+    """
+, bought AS (
+    SELECT user_id, item_id, date_trunc('month', transaction_date) AS m, sum(total_amount) AS amount FROM enriched GROUP BY ALL
+)
+, months AS (
+    SELECT user_id, unnest(generate_series(min(m), (SELECT max(m) FROM bought), INTERVAL 1 MONTH)) AS m FROM bought GROUP BY user_id
+)
+SELECT g.user_id, CAST(g.m AS DATE) AS month, count(DISTINCT b.m) FILTER (b.m <= g.m) AS active_months,
+       date_diff('month', max(b.m) FILTER (b.m <= g.m), g.m) AS months_since_purchase,
+       round(coalesce(sum(b.amount) FILTER (b.m BETWEEN g.m - INTERVAL 2 MONTH AND g.m), 0), 2) AS amount_3_months,
+       count(DISTINCT b.item_id) FILTER (b.m BETWEEN g.m - INTERVAL 11 MONTH AND g.m) AS items_12_months,
+       CASE WHEN g.m < (SELECT max(m) FROM bought) THEN bool_or(b.m = g.m + INTERVAL 1 MONTH) END AS bought_next_month
+FROM months g JOIN bought b USING (user_id) GROUP BY g.user_id, g.m
+"""
+)
+
+EXPLAIN_SALES_CHANGE_SQL = _with_cleaned(
+    """
+, sold AS (
+    SELECT item_id, date_trunc('month', transaction_date) AS m, sum(total_amount) AS a, sum(quantity) AS q FROM enriched GROUP BY ALL
+)
+, months AS (SELECT unnest(generate_series(min(m) + INTERVAL 1 MONTH, max(m), INTERVAL 1 MONTH)) AS m FROM sold)
+, pairs AS (
+    SELECT m, coalesce(n.a, 0) AS a1, coalesce(n.q, 0) AS q1, coalesce(p.a, 0) AS a0, coalesce(p.q, 0) AS q0
+    FROM (SELECT m, item_id FROM months, (SELECT DISTINCT item_id FROM sold)) k
+    LEFT JOIN sold n USING (item_id, m) LEFT JOIN sold p ON p.item_id = k.item_id AND p.m = k.m - INTERVAL 1 MONTH
+)
+SELECT CAST(m AS DATE) AS month, round(sum(a1), 2) AS total_sales, round(sum(a1 - a0), 2) AS sales_change,
+       round(coalesce(sum((q1 - q0) * a0 / q0) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS volume_effect,
+       round(coalesce(sum(a1 - q1 * a0 / q0) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS price_effect,
+       round(coalesce(sum(a1 - a0) FILTER (NOT (q0 > 0 AND q1 > 0)), 0), 2) AS range_effect
+FROM pairs GROUP BY m
+"""
+)
+
+DASHBOARD_TOTALS_SQL = _with_cleaned(
+    _TOTALS
+    + """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, item_category, segment,
+       round(sum(e.total_amount), 2) AS total_amount, count(*) AS lines, count(DISTINCT user_id) AS buyers
+FROM enriched e JOIN segments USING (user_id)
+GROUP BY CUBE (1, 2, 3) HAVING count(*) > 0
+"""
+)
+
+_STORED_ROWS = LINE_COLUMNS + ", total_amount"
+
+
+def _stored_segments(table: str) -> str:
+    low, medium, high = SEGMENT_LABELS
+    return f"""
+{table}_totals AS (
+    SELECT user_id, round(coalesce(sum(total_amount) FILTER (NOT isnan(total_amount)), 0), 2) AS total
+    FROM {table} WHERE user_id IS NOT NULL GROUP BY user_id
+),
+{table}_segments AS (
+    SELECT user_id, total, CASE WHEN total <= (SELECT quantile_cont(total, 0.33) FROM {table}_totals) THEN '{low}'
+        WHEN total <= (SELECT quantile_cont(total, 0.66) FROM {table}_totals) THEN '{medium}' ELSE '{high}' END AS segment
+    FROM {table}_totals
+)"""
+
+
+#: ``EXCEPT ALL`` leaves each cleaned row as often as the stored table lacks it.
+SYNC_SEGMENT_CHANGES_SQL = _with_cleaned(
+    f"""
+, old AS (SELECT {_STORED_ROWS} FROM loaded_purchases)
+, new AS (SELECT * FROM old UNION ALL (SELECT {_STORED_ROWS} FROM enriched EXCEPT ALL SELECT * FROM old))
+, {_stored_segments("old")}, {_stored_segments("new")}
+SELECT user_id, o.segment AS old_segment, n.segment AS new_segment, o.total AS old_total, n.total AS new_total
+FROM new_segments n LEFT JOIN old_segments o USING (user_id)
+WHERE o.segment IS DISTINCT FROM n.segment
+"""
+)

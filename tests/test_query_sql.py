@@ -65,6 +65,12 @@ CASES = {
     "monthly_sales_as_known": (Q.monthly_sales_as_known, S.MONTHLY_SALES_AS_KNOWN_SQL),
     "erase_buyers": (Q.erase_buyers, S.ERASE_BUYERS_SQL),
     "bought_together": (Q.bought_together, S.BOUGHT_TOGETHER_SQL),
+    "recommend_items": (Q.recommend_items, S.RECOMMEND_ITEMS_SQL),
+    "repair_price_slips": (Q.repair_price_slips, S.REPAIR_PRICE_SLIPS_SQL),
+    "buyer_month_features": (Q.buyer_month_features, S.BUYER_MONTH_FEATURES_SQL),
+    "explain_sales_change": (Q.explain_sales_change, S.EXPLAIN_SALES_CHANGE_SQL),
+    "dashboard_totals": (Q.dashboard_totals, S.DASHBOARD_TOTALS_SQL),
+    "sync_segment_changes": (Q.sync_segment_changes, S.SYNC_SEGMENT_CHANGES_SQL),
     "reports_from_stored_table": (Q.reports_from_stored_table, S.REPORTS_FROM_STORED_TABLE_SQL),
 }
 
