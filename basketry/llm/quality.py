@@ -28,9 +28,13 @@ from basketry.llm.labelled import fit_sample, held_out
 #: Trusted good texts and unlabelled texts used for fitting, whatever the corpus size.
 FIT_POSITIVE, FIT_UNLABELLED = 6000, 8000
 RANGES = 12
-ROUNDS, RATE, PENALTY = 400, 0.05, 1e-4
-#: Words handled at a time, which bounds memory for very long texts.
-CHUNK = 200_000
+#: Rounds and step size of the final fit, which runs until it settles, and of the fits that
+#: only estimate the class prior: stopped early, these tell unseen texts apart more evenly.
+SETTLED, EARLY = (1000, 0.2), (400, 0.05)
+#: Pull of the weights to zero, divided by the number of unlabelled texts: it counts less the more there are.
+PENALTY = 0.8
+#: Characters whose classes are counted at a time.
+CHUNK = 1_000_000
 
 SYMBOLS = np.zeros(256, dtype=np.int64)
 for group, characters in enumerate(("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "!?", "*#%&$@^~_=+<>\\", "|", ".,;:", "\n", "{}[]()/\"'`-"), 1):
@@ -45,8 +49,8 @@ def measures(text: str | None) -> np.ndarray:
     counts, length = np.zeros(9), 0
     words = repeats = capitals = odd = letters = 0
     seen, triples, previous, before = Counter(), set(), "", ""
-    for start in range(0, len(text), CHUNK * 5):
-        raw = np.frombuffer(text[start : start + CHUNK * 5].encode("utf-8", "replace"), dtype=np.uint8)
+    for start in range(0, len(text), CHUNK):
+        raw = np.frombuffer(text[start : start + CHUNK].encode("utf-8", "replace"), dtype=np.uint8)
         counts += np.bincount(SYMBOLS[raw], minlength=9)
         length += len(raw)
     split = text.split()
@@ -114,15 +118,16 @@ def cross_fitted_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     found = []
     for seen, (good, mixed) in zip(halves, halves[::-1], strict=True):
         if all(map(len, (*seen, good, mixed))):
-            model = fit(*seen, 0.5)
+            model = fit(*seen, 0.5, EARLY)
             found.append(estimate_prior(model.margin(good), model.margin(mixed)))
     return float(np.mean(found)) if found else 0.5
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, pace: tuple[int, float] = SETTLED) -> QualityModel:
     """Fit on the measures of trusted and of unlabelled texts.
 
     Without a given ``prior``, fits on either half supply scores to estimate it from.
+    ``pace`` is the number of rounds and their step size.
     """
     if not len(positive) or not len(unlabelled):
         return QualityModel(np.zeros((MEASURES, 1)), np.zeros(2 * MEASURES), 0.0, 0.5)
@@ -140,16 +145,17 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
         spread = np.bincount(ranges.ravel(), weights=np.repeat(error, ranges.shape[1]), minlength=size)
         return np.append(spread, error.sum()) / len(error)
 
-    for step in range(1, ROUNDS + 1):
+    rounds, rate = pace
+    for step in range(1, rounds + 1):
         a, b = weights[good].sum(axis=1) + intercept, weights[mixed].sum(axis=1) + intercept
         p, u = 1 / (1 + np.exp(-a)), 1 / (1 + np.exp(-b))
         negative = np.logaddexp(0, b).mean() - prior * np.logaddexp(0, a).mean()
         as_bad = slope(mixed, u) - prior * slope(good, p)
         # A negative risk of the bad class means overfitting: step back from it.
         change = prior * slope(good, p - 1) + as_bad if negative >= 0 else -as_bad
-        change[:-1] += PENALTY * weights
+        change[:-1] += PENALTY / len(unlabelled) * weights
         mean, square = 0.9 * mean + 0.1 * change, 0.99 * square + 0.01 * change**2
-        move = RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         weights, intercept = weights - move[:-1], intercept - move[-1]
     return QualityModel(edges, weights, float(intercept), prior)
 
