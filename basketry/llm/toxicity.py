@@ -72,14 +72,16 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     toxic = labels.sum()
     if toxic in (0, len(labels)):
         return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), -10.0)
-    grams = [ngrams(text) for text in texts]
-    rows, columns = np.repeat(np.arange(len(grams)), [len(g) for g in grams]), np.concatenate(grams)
-    total = np.bincount(columns, minlength=BUCKETS)
-    inside = np.bincount(columns[labels[rows] > 0], minlength=BUCKETS)
+    grams = [ngrams(text).astype(np.int32) for text in texts]
+    total, inside = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
+    for found, label in zip(grams, labels, strict=True):
+        total[found] += 1
+        inside[found] += label > 0
     ratio = np.log((inside + 0.5) / (toxic + 1)) - np.log((total - inside + 0.5) / (len(labels) - toxic + 1))
     ratio[(total < MIN_TEXTS) | (np.abs(ratio) * np.sqrt(total) < MIN_EVIDENCE)] = 0
-    kept = ratio[columns] != 0
-    rows, columns = rows[kept], columns[kept]
+    # Few n-grams tell the labels apart; only those are held side by side.
+    grams = [found[ratio[found] != 0] for found in grams]
+    rows, columns = np.repeat(np.arange(len(grams)), [len(g) for g in grams]), np.concatenate(grams)
     values = ratio[columns]
     # Adam steps on the mean logistic loss; both labels count the same in total.
     share = np.where(labels > 0, 0.5 / toxic, 0.5 / (len(labels) - toxic))
