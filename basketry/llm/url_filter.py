@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rule lists above this many characters are joined, not broadcast as a trie.
-MAX_TRIE_CHARS = 32_000_000
+#: Rule lists above this many characters are joined, not broadcast as a trie, of which
+#: every Python worker holds a copy of about 35 bytes a character.
+MAX_TRIE_CHARS = 3_000_000
 
 ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 VERDICT_TYPE = "rule string, verdict string"
@@ -108,13 +109,17 @@ def judge_urls(
     """One row per page: its id, ``host``, ``path``, the winning ``rule`` and the ``verdict``.
 
     ``rules`` has the string columns ``rule`` and ``action``; null rules are
-    ignored, and of a rule listed with both actions ``block`` counts. URLs that
+    ignored, and of a rule listed with both actions ``block`` counts, even if the
+    hosts differ in case. URLs that
     no rule fits (null and malformed ones among them) get a null rule and the
     ``default`` verdict. Every row of ``pages`` is judged on its own, so
     repeated rows stay repeated; other columns are not read.
     """
     urls = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    rules = rules.where("rule is not null").groupBy("rule").agg(F.max("action").alias("action"))
+    host = F.translate(F.substring_index("rule", "/", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    same = [host, F.substring("rule", F.length(host) + 1, F.length("rule"))]
+    best = F.max(F.struct("action", "rule")).alias("best")
+    rules = rules.where("rule is not null").groupBy(*same).agg(best).select("best.rule", "best.action")
     size = rules.agg(F.coalesce(F.sum(F.length("rule")), F.lit(0))).first()[0]
     if size > max_trie_chars:
         return _judge_by_join(urls, rules, default, id_col)
