@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.llm.bit_table import bit_table, is_set
-from basketry.llm.locators import LOCATOR, with_locator
+from basketry.llm.locators import LOCATOR, free_name, with_locator
 from basketry.session import materialize, scratch_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -141,6 +141,7 @@ def _mixed_digests(texts: DataFrame, groups: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that :func:`find_copies` does not keep, columns unchanged."""
-    docs, located = with_locator(docs, "_row_place")
-    dropped = find_copies(docs, id_col, text_col).where("not kept").select(F.col("locator").alias("_row_place"))
-    return located.join(dropped, "_row_place", "left_anti").drop("_row_place")
+    place = free_name(docs, "_row_place")
+    docs, located = with_locator(docs, place)
+    dropped = find_copies(docs, id_col, text_col).where("not kept").select(F.col("locator").alias(place))
+    return located.join(dropped, place, "left_anti").drop(place)

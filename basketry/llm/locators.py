@@ -34,11 +34,24 @@ def with_locator(docs: DataFrame, name: str = "locator") -> tuple[DataFrame, Dat
 
     Rows that do not come straight from files are written to a table first.
     """
-    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+    def placed(docs: DataFrame) -> DataFrame:
+        # Found even if the documents have a column of the same name.
+        known = docs.metadataColumn("_metadata")
+        return docs.withColumn(name, F.struct(known["file_path"].alias("file"), known["row_index"].alias("row")))
+
     if reads_rows_once(docs):
         try:
-            return docs, docs.withColumn(name, place)
+            return docs, placed(docs)
         except AnalysisException:
             pass
     docs = materialize(docs, "located-documents")
-    return docs, docs.withColumn(name, place)
+    return docs, placed(docs)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the first longer form of it that no column of ``docs`` has in any case."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

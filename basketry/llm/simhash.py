@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
-from basketry.llm.locators import with_locator
+from basketry.llm.locators import free_name, with_locator
 from basketry.session import materialize
 
 #: Fingerprints that share a block value are joined directly up to this many,
@@ -159,6 +159,7 @@ def drop_near_copies(
     docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, columns unchanged."""
-    docs, located = with_locator(docs, "_row_place")
+    place = free_name(docs, "_row_place")
+    docs, located = with_locator(docs, place)
     dropped = near_duplicates(docs, words_per_shingle, max_bits, id_col, text_col).where("not kept")
-    return located.join(dropped.select(F.col("locator").alias("_row_place")), "_row_place", "left_anti").drop("_row_place")
+    return located.join(dropped.select(F.col("locator").alias(place)), place, "left_anti").drop(place)

@@ -332,3 +332,23 @@ def test_nearest_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 5 * 30
     assert len(found) == 150
     assert hnsw.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_columns_named_like_the_operators_own_stay(spark, workdir):
+    rows = [(1, "a b c d", "x", 7, "y"), (2, "A b c d", "x", 8, "y"), (3, "e f g h", None, None, None)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, _metadata string, _ROW_place long, keep string")
+    made.write.parquet(f"{workdir}/docs")
+    for docs in (made, spark.read.parquet(f"{workdir}/docs")):
+        for drop, kept in ((exact_dedup.drop_copies, 2), (simhash.drop_near_copies, 1)):
+            found = drop(docs)
+            assert found.columns == docs.columns
+            assert {tuple(r) for r in found.collect()} == {rows[kept - 1], rows[2]}
+
+
+@pytest.mark.parametrize("limit", [url_filter.MAX_TRIE_CHARS, 0])
+def test_a_url_rule_with_both_actions_blocks_in_any_case_and_order(spark, limit):
+    pages = spark.createDataFrame([(1, "http://a.com/x"), (2, "http://a.com/X")], "page_id long, url string")
+    rules = [("A.com/x", "allow"), ("a.com/x", "block"), ("a.com/X", "allow")]
+    for order in (rules, rules[::-1]):
+        found = url_filter.judge_urls(pages, spark.createDataFrame(order, "rule string, action string"), max_trie_chars=limit)
+        assert sorted((r.page_id, r.rule, r.verdict) for r in found.collect()) == [(1, "a.com/x", "block"), (2, "a.com/X", "allow")]
