@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.schema import AMOUNT, TS, USER
+from basketry.session import materialize
 
 
 @dataclass(frozen=True)
@@ -114,22 +115,21 @@ def buyer_month_features(lines: DataFrame, user: str = USER, ts: str = TS, amoun
         .groupBy(F.col(user), month.alias("month"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).alias("spend"))
     )
-    last = per_month.agg(F.max("month")).first()[0]
-    firsts = per_month.groupBy(user).agg(F.min("month").alias("first_month"))
-    spine = firsts.select(
-        user,
-        F.explode(F.sequence("first_month", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"),
-        F.lit(last).alias("last_month"),
-    )
-    grid = spine.join(per_month, [user, "month"], "left").select(
+    last = lines.where(F.col(user).isNotNull()).agg(F.max(month)).first()[0]
+    by_user = Window.partitionBy(user).orderBy("month")
+    # Each month with purchases is followed by the buyer's months without any up to their next one.
+    until = F.coalesce(F.add_months(F.lead("month").over(by_user), -1), F.lit(last).cast("date"))
+    months = F.posexplode(F.sequence("bought", "until", F.expr("INTERVAL 1 MONTH"))).alias("idle", "month")
+    spells = per_month.withColumn("until", until).withColumnRenamed("month", "bought").select(user, "lines", "spend", months)
+    active = F.col("idle") == 0
+    grid = spells.select(
         user,
         "month",
-        "last_month",
-        F.coalesce("lines", F.lit(0)).cast("double").alias("lines"),
-        F.coalesce("spend", F.lit(0.0)).alias("spend"),
-        F.when(F.col("lines").isNotNull(), 1.0).otherwise(0.0).alias("active"),
+        F.lit(last).cast("date").alias("last_month"),
+        F.when(active, F.col("lines")).otherwise(0).cast("double").alias("lines"),
+        F.when(active, F.coalesce("spend", F.lit(0.0))).otherwise(0.0).alias("spend"),
+        active.cast("double").alias("active"),
     )
-    by_user = Window.partitionBy(user).orderBy("month")
     to_now = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last3 = by_user.rowsBetween(-2, Window.currentRow)
     last_active = F.max(F.when(F.col("active") > 0, F.col("month"))).over(to_now)
@@ -169,7 +169,8 @@ def next_month_purchase_model(lines: DataFrame, user: str = USER) -> tuple[DataF
     """Train on every labelled buyer-month except the last labelled month, check
     on that month, refit on all labelled months, and score each buyer at the
     last month of the data: ``(user_id, as_of_month, purchase_probability)``."""
-    feats = buyer_month_features(lines, user=user)
+    # Every pass of the fits reads the features, so they are built once.
+    feats = materialize(buyer_month_features(lines, user=user), "buyer-months")
     labelled = feats.where(F.col("label").isNotNull())
     last_labelled = labelled.agg(F.max("month")).first()[0]
     train = labelled.where(F.col("month") < F.lit(last_labelled))

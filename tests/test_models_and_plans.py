@@ -59,3 +59,10 @@ def test_top_categories_is_a_top_k(spark, medium_dir):
     from basketry.plans.queries import top_categories
 
     assert "TakeOrderedAndProject" in _plan(top_categories(spark, medium_dir))
+
+
+def test_purchase_model_builds_its_features_once(spark, small_dir):
+    from basketry.plans.queries import next_month_purchase_model
+
+    # The scores read stored features; they do not rank each buyer's months again.
+    assert "Window" not in _plan(next_month_purchase_model(spark, small_dir))
