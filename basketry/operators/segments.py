@@ -127,21 +127,32 @@ def dashboard_totals(
     """Sales, lines and distinct buyers by month, category and segment, and all coarser views.
 
     A label that a view leaves out is null; ``lines`` must have no null labels. Buyers are
-    counted exactly: lines are first added up per buyer, month and category, so that every
-    view has one row per buyer. A buyer has one segment, so views without it add up those
-    with it.
+    counted exactly: lines are first added up per buyer, month and category. Of these rows,
+    one per buyer is marked for each of the views by month, by category and by neither, so
+    that their buyers are counted by adding up marks, and no row is copied for every view.
     """
     month = F.trunc(F.to_date(ts), "month").alias("month")
     sums = [F.sum(c).alias(c) for c in (amount, "lines")]
     per_buyer = lines.groupBy(user, month, category).agg(F.sum(amount).alias(amount), F.count(F.lit(1)).alias("lines"))
+    # The last order serves two marks and the join, so that a buyer's rows are sorted twice only.
+    once = {
+        "of_category": Window.partitionBy(user, category).orderBy("month"),
+        "of_month": Window.partitionBy(user, "month").orderBy(category),
+        "of_all": Window.partitionBy(user).orderBy("month", category),
+    }
+    for mark, rows in once.items():
+        per_buyer = per_buyer.withColumn(mark, (F.row_number().over(rows) == 1).cast("bigint"))
     labelled = per_buyer.join(segments.select(user, name), user)
-    of_buyer = [F.col(user), F.col(name)]
-    kept = [[F.col("month"), F.col(category)], [F.col("month")], [F.col(category)], []]
-    buyers = labelled.groupingSets([of_buyer + labels for labels in kept], user, name, "month", category).agg(*sums)
-    split = buyers.groupBy("month", category, name).agg(*sums, F.count(F.lit(1)).alias("buyers"))
-    views = [F.col("month"), F.col(category)]
-    both = split.groupingSets([[*views, F.col(name)], views], "month", category, name).agg(*sums, F.sum("buyers").alias("buyers"))
-    return both.select("month", category, name, F.round(amount, 2).alias(amount), "lines", "buyers")
+    marks = [F.sum(mark).alias(mark) for mark in once]
+    split = labelled.groupBy("month", category, name).agg(*sums, *marks, F.count(F.lit(1)).alias("of_both"))
+    no_month, no_category = F.grouping("month") == 1, F.grouping(category) == 1
+    buyers = (
+        F.when(no_month & no_category, F.sum("of_all")).when(no_month, F.sum("of_category"))
+        .when(no_category, F.sum("of_month")).otherwise(F.sum("of_both"))
+    )
+    # Without any line there is no total either.
+    views = split.cube("month", category, name).agg(*sums, buyers.alias("buyers")).where("buyers > 0")
+    return views.select("month", category, name, F.round(amount, 2).alias(amount), "lines", "buyers")
 
 
 def stored_segments(stored: DataFrame, path: str) -> DataFrame:

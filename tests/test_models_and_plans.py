@@ -66,3 +66,11 @@ def test_purchase_model_builds_its_features_once(spark, small_dir):
 
     # The scores read stored features; they do not rank each buyer's months again.
     assert "Window" not in _plan(next_month_purchase_model(spark, small_dir))
+
+
+def test_dashboard_totals_copy_no_rows_of_buyers(spark, small_dir):
+    from basketry.plans.queries import dashboard_totals
+
+    # Only the few sums by month, category and segment are copied for the coarser views.
+    df = dashboard_totals(spark, small_dir)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Expand ") == 1
