@@ -36,6 +36,9 @@ GAP = 0.002
 #: Pieces ranked within one task.
 RANKED_ROWS = 500_000
 
+#: Text bytes encoded at a time. A worker needs about 50 times as much for them, besides the words it remembers.
+TEXT_BYTES = 5_000_000
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -45,7 +48,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        for batch in (part for whole in batches for part in sliced(whole)):
+        for batch in (part for whole in batches for part in sliced(whole, most=TEXT_BYTES)):
             ids, offsets = encoder.encode(batch["text"], end_id)
             sizes = np.diff(offsets)
             counts = -(-sizes // capacity)

@@ -112,9 +112,9 @@ class LibraryEncoder(WordEncoder):
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
 
-def sliced(batch: pa.RecordBatch, text_col: str = "text") -> Iterator[pa.RecordBatch]:
-    """A batch in runs of rows of about ``SLICE_BYTES`` of text, one row at least."""
+def sliced(batch: pa.RecordBatch, text_col: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows of about ``most`` bytes of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
-    parts = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    parts = (np.cumsum(sizes) - sizes) // most
     edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(sizes)]
     yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)
