@@ -163,6 +163,12 @@ def stored_daily_sales(df: DataFrame, ts: str = TS, amount: str = AMOUNT) -> Dat
     )
 
 
+def _cents(total: Column) -> Column:
+    """A sum to two decimals. It is rounded to six first, so that half a cent is rounded up
+    in whichever order the amounts were added."""
+    return F.round(F.round(total * 1e6) / 1e4) / 100
+
+
 def sales_change(df: DataFrame, item: str = ITEM, quantity: str = QUANTITY, ts: str = TS, amount: str = AMOUNT) -> DataFrame:
     """Each month's change in sales, split into volume, price and range effects.
 
@@ -200,5 +206,5 @@ def sales_change(df: DataFrame, item: str = ITEM, quantity: str = QUANTITY, ts:
     months = span.select("first", "after", F.explode(F.expr("sequence(first, after, interval 1 month)")).alias("month"))
     months = months.where("month > first AND month < after").select("month")
     return months.join(changes, "month", "left").select(
-        "month", *[F.round(F.coalesce(F.col(name), F.lit(0.0)), 2).alias(name) for name in parts]
+        "month", *[_cents(F.coalesce(F.col(name), F.lit(0.0))).alias(name) for name in parts]
     )

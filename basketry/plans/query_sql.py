@@ -680,10 +680,11 @@ EXPLAIN_SALES_CHANGE_SQL = _with_cleaned(
     FROM (SELECT m, item_id FROM months, (SELECT DISTINCT item_id FROM sold)) k
     LEFT JOIN sold n USING (item_id, m) LEFT JOIN sold p ON p.item_id = k.item_id AND p.m = k.m - INTERVAL 1 MONTH
 )
-SELECT CAST(m AS DATE) AS month, round(sum(a1), 2) AS total_sales, round(sum(a1 - a0), 2) AS sales_change,
-       round(coalesce(sum((q1 - q0) * a0 / q0) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS volume_effect,
-       round(coalesce(sum(a1 - q1 * a0 / q0) FILTER (q0 > 0 AND q1 > 0), 0), 2) AS price_effect,
-       round(coalesce(sum(a1 - a0) FILTER (NOT (q0 > 0 AND q1 > 0)), 0), 2) AS range_effect
+SELECT CAST(m AS DATE) AS month, round(round(sum(a1) * 1e6) / 1e4) / 100 AS total_sales,
+       round(round(sum(a1 - a0) * 1e6) / 1e4) / 100 AS sales_change,
+       round(round(coalesce(sum((q1 - q0) * a0 / q0) FILTER (q0 > 0 AND q1 > 0), 0) * 1e6) / 1e4) / 100 AS volume_effect,
+       round(round(coalesce(sum(a1 - q1 * a0 / q0) FILTER (q0 > 0 AND q1 > 0), 0) * 1e6) / 1e4) / 100 AS price_effect,
+       round(round(coalesce(sum(a1 - a0) FILTER (NOT (q0 > 0 AND q1 > 0)), 0) * 1e6) / 1e4) / 100 AS range_effect
 FROM pairs GROUP BY m
 """
 )
