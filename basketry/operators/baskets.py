@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import attach_per_key
@@ -13,10 +15,10 @@ from basketry.session import materialize
 
 #: Items from which a basket counts as large.
 LARGE_BASKET = 100
-#: Items of one block, and items in baskets that share a part: both bound a task's memory.
-BLOCK_ITEMS, PART_ROWS = 2000, 2_000_000
-#: Baskets multiplied at a time.
-SLICE = 512
+#: Items of one block at most, and items in baskets or listed pairs that one task holds.
+BLOCK_ITEMS, PART_ROWS = 30_000, 2_000_000
+#: Counts and pairs worked on at a time, few enough to stay in a processor's cache.
+CELLS = 500_000
 
 
 def companions(lines: DataFrame, best: int = 5, large: int = LARGE_BASKET) -> DataFrame:
@@ -27,8 +29,9 @@ def companions(lines: DataFrame, best: int = 5, large: int = LARGE_BASKET) -> Da
     buyer and day; ties go to the smaller companion.
 
     Pairs of small baskets are listed and added up. Large baskets would list too many: their
-    items are dealt into blocks, and a task counts the pairs between two blocks over many
-    baskets by a matrix product, so that even one huge basket is spread over many tasks.
+    items are dealt into blocks, and a task counts the pairs between two blocks over all
+    baskets, so that even one huge basket is spread over many tasks. It returns each item's
+    best companions only.
     """
     bought = lines.select(F.col(USER).alias("buyer"), F.to_date(TS).alias("day"), F.col(ITEM).alias("item")).na.drop().distinct()
     bought = materialize(bought, "basket-items")
@@ -37,12 +40,9 @@ def companions(lines: DataFrame, best: int = 5, large: int = LARGE_BASKET) -> Da
     small = bought.join(many, ["buyer", "day"], "left_anti").groupBy("buyer", "day").agg(F.sort_array(F.collect_list("item")).alias("items"))
     later = F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b")
     listed = small.select("items", F.posexplode("items").alias("place", "a")).select("a", later).groupBy("a", "b").agg(F.count("*").alias("n"))
-    huge = _block_pairs(bought.join(many, ["buyer", "day"], "left_semi"))
-    pairs = listed.unionByName(huge).groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-    both = F.inline(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("companion")), F.struct(F.col("b").alias("item"), F.col("a").alias("companion"))))
+    pairs = _best_pairs(listed, bought.join(many, ["buyer", "day"], "left_semi"), sizes, best, large)
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n"), "companion"))
-    first = pairs.select("n", both).withColumn("rank", rank).where(F.col("rank") <= best)
+    first = pairs.withColumn("rank", rank).where(F.col("rank") <= best)
     baskets = bought.groupBy("item").agg(F.count("*").alias("baskets"))
     return first.join(baskets, "item").select(
         F.col("item").alias(ITEM), "rank", F.col("companion").alias("companion_id"), F.col("n").alias("baskets_together"), (F.col("n") / F.col("baskets")).alias("share"),
@@ -70,33 +70,99 @@ def recommend(lines: DataFrame, best: int = 5) -> DataFrame:
     return ranked.select(USER, F.col("rank").cast("bigint").alias("rank"), ITEM, "supporting_items", "baskets_together")
 
 
-def _block_pairs(bought: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of items and the number ``n`` of large baskets that hold both."""
+def _best_pairs(listed: DataFrame, bought: DataFrame, sizes: DataFrame, best: int, large: int) -> DataFrame:
+    """``item``, ``companion`` and the number ``n`` of baskets that hold both, for the ``best``
+    companions of every item at least. ``listed`` has the pairs ``a < b`` of small baskets,
+    ``bought`` the items of large ones."""
+    both = F.inline(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("companion")), F.struct(F.col("b").alias("item"), F.col("a").alias("companion"))))
     rows, items = bought.agg(F.count("*"), F.count_distinct("item")).first()
-    parts, blocks = (max(1, -(-n // most)) for n, most in ((rows, PART_ROWS), (items, BLOCK_ITEMS)))
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
-    dealt = bought.select("buyer", "day", "item", block.alias("block"), F.pmod(F.xxhash64("buyer", "day"), F.lit(parts)).cast("int").alias("part"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    sent = dealt.select("*", other).select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-
-    return sent.groupBy("low", "high", "part").applyInPandas(_products, "a long, b long, n long")
-
-
-def _products(group: pd.DataFrame) -> pd.DataFrame:
-    """Counts of the pairs between the two blocks of items in ``group``, or within its only one."""
-    basket = group.groupby(["buyer", "day"]).ngroup().to_numpy()
-    within = group["low"].iloc[0] == group["high"].iloc[0]
-    sides = [(group["block"] == group[side]).to_numpy() for side in ("low", "high")]
-    items, columns = zip(*(np.unique(group["item"].to_numpy()[side], return_inverse=True) for side in sides), strict=True)
-    total = np.zeros((len(items[0]), len(items[1])), dtype=np.int64)
-    for start in range(0, basket.max() + 1, SLICE):
-        held = []
-        for side, column, known in zip(sides, columns, items, strict=True):
-            own = basket[side] - start
-            near = (own >= 0) & (own < SLICE)
-            held.append(np.zeros((SLICE, len(known)), dtype=np.float32))
-            held[-1][own[near], column[near]] = 1
-        total += (held[0].T @ held[1]).astype(np.int64)
-    left, right = np.nonzero(np.triu(total, 1) if within else total)
-    a, b = items[0][left], items[1][right]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "n": total[left, right]})
+    if not rows:
+        return listed.select(both, "n")
+    small = sizes.where(F.col("items") <= large).agg(F.sum(F.expr("items * (items - 1) div 2"))).first()[0] or 0
+    # Two blocks of baskets' items meet in a task, and one in half the square of their number of listed pairs.
+    blocks = max(1, -(-items // BLOCK_ITEMS), -(-2 * rows // PART_ROWS), math.isqrt(2 * small // PART_ROWS))
+
+    def block(item: str) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(blocks)).cast("int")
+
+    held = bought.groupBy("buyer", F.unix_date("day").alias("day"), block("item").alias("block")).agg(F.collect_list("item").alias("items"))
+    sent = held.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")).select(
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "buyer", "day", "items"
+    )
+    known = listed.select(F.least(block("a"), block("b")).alias("low"), F.greatest(block("a"), block("b")).alias("high"), block("a").alias("block"), "a", "b", "n")
+
+    def count(baskets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+        low, high = (baskets if len(baskets) else pairs)[["low", "high"]].iloc[0]
+        number = baskets.groupby(["buyer", "day"]).ngroup().to_numpy()
+        sides = {}
+        for side in {low, high}:
+            own = (baskets["block"] == side).to_numpy()
+            lists = baskets["items"][own]
+            items = np.concatenate([np.zeros(0, dtype=np.int64), *lists])
+            sides[side] = items, np.repeat(number[own], lists.map(len).to_numpy(dtype=np.int64))
+        a, b, n = (pairs[name].to_numpy() for name in ("a", "b", "n"))
+        item, companion, n = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([n, n])
+        # A listed pair starts in the block of its item.
+        first = (pairs["block"] == low).to_numpy()
+        starts = {low: np.concatenate([first, ~first]), high: np.concatenate([~first, first])} if low != high else {low: np.full(len(n), True)}
+        found = [
+            _best_companions(*sides[side], *sides[high if side == low else low], item[own], companion[own], n[own], best)
+            for side, own in starts.items()
+        ]
+        return pd.concat(found)
+
+    return sent.groupBy("low", "high").cogroup(known.groupBy("low", "high")).applyInPandas(count, "item long, companion long, n long")
+
+
+def _best_companions(
+    items: np.ndarray, baskets: np.ndarray, others: np.ndarray, other_baskets: np.ndarray,
+    item: np.ndarray, companion: np.ndarray, n: np.ndarray, best: int,
+) -> pd.DataFrame:
+    """The ``best`` of ``others`` for each of ``items`` by the baskets that hold both, to which
+    those of the pairs ``item``, ``companion``, ``n`` are added. Pairs of other items stay as they are."""
+    rows, row = np.unique(items, return_inverse=True)
+    listed = np.isin(item, rows)
+    found = [(item[~listed], companion[~listed], n[~listed])]
+    item, companion, n = item[listed], companion[listed], n[listed]
+    columns, column = np.unique(np.concatenate([others, companion]), return_inverse=True)
+    if not len(rows) or not len(columns):
+        return _frame(found)
+    width = len(columns)
+    # The other items basket by basket, and the baskets item by item.
+    order = np.argsort(other_baskets, kind="stable")
+    contents = column[: len(others)][order]
+    ends = np.cumsum(np.bincount(other_baskets, minlength=baskets.max() + 1))
+    order = np.argsort(row, kind="stable")
+    row, baskets = row[order], baskets[order]
+    sizes = np.diff(ends, prepend=0)[baskets]
+    begins = ends[baskets] - sizes
+    order = np.argsort(item, kind="stable")
+    pair_row, pair_column, n = np.searchsorted(rows, item[order]), column[len(others) :][order], n[order]
+    # Items are taken in runs, as many as there is room for.
+    work = np.cumsum(np.bincount(row, weights=sizes, minlength=len(rows)) + width) // CELLS
+    edges = [0, *(np.flatnonzero(np.diff(work)) + 1), len(rows)]
+    for start, end in zip(edges, edges[1:], strict=False):
+        own = slice(*np.searchsorted(row, [start, end]))
+        size = sizes[own]
+        passed = np.cumsum(size) - size
+        places = np.repeat(begins[own] - passed, size) + np.arange(size.sum())
+        cells = np.repeat((row[own] - start) * width, size) + contents[places]
+        counts = np.bincount(cells, minlength=(end - start) * width).reshape(-1, width)
+        own = slice(*np.searchsorted(pair_row, [start, end]))
+        counts[pair_row[own] - start, pair_column[own]] += n[own]
+        every = np.arange(end - start)
+        itself = np.minimum(np.searchsorted(columns, rows[start:end]), width - 1)
+        same = columns[itself] == rows[start:end]
+        counts[every[same], itself[same]] = 0
+        for _ in range(min(best, width)):
+            # The first of equal counts is that of the smallest companion.
+            top = counts.argmax(axis=1)
+            most = counts[every, top]
+            some = most > 0
+            found.append((rows[start:end][some], columns[top[some]], most[some]))
+            counts[every, top] = 0
+    return _frame(found)
+
+
+def _frame(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    return pd.DataFrame({name: np.concatenate(parts) for name, parts in zip(("item", "companion", "n"), zip(*found, strict=True), strict=True)})

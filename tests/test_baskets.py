@@ -34,3 +34,14 @@ def test_equal_to_counting_every_pair(spark, monkeypatch, large, block):
         expected += [(item, rank, b, -n, -n / holding[item]) for rank, (n, b) in enumerate(best, 1)]
     found = baskets.companions(spark.createDataFrame(lines, PURCHASE_SCHEMA), large=large).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_a_huge_basket_gives_few_pairs_per_item(spark):
+    # Made-up purchases: one buyer takes 400 items on one day, which makes 79,800 pairs.
+    lines = spark.range(1, 401).selectExpr("1L AS user_id", "id AS item_id", "timestamp_ntz'2024-01-05 10:00:00' AS transaction_date")
+    found = baskets.companions(lines)
+    assert found.count() == 2000
+    bought = lines.selectExpr("user_id AS buyer", "to_date(transaction_date) AS day", "item_id AS item")
+    none = spark.createDataFrame([], "a long, b long, n long")
+    sizes = bought.groupBy("buyer", "day").agg({"item": "count"}).withColumnRenamed("count(item)", "items")
+    assert baskets._best_pairs(none, bought, sizes, best=5, large=100).count() == 2000
