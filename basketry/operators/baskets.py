@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from basketry.operators.joins import attach_per_key
 from basketry.schema import ITEM, TS, USER
-from basketry.session import materialize
+from basketry.session import materialize, shuffle_partitions
 
 #: Items from which a basket counts as large.
 LARGE_BASKET = 100
-#: Items of one block at most, and items in baskets or listed pairs that one task holds.
+#: Items of one block at most, and items in baskets, listed pairs or listed companions that one task holds.
 BLOCK_ITEMS, PART_ROWS = 30_000, 2_000_000
 #: Counts and pairs worked on at a time, few enough to stay in a processor's cache.
 CELLS = 500_000
@@ -55,18 +55,26 @@ def recommend(lines: DataFrame, best: int = 5) -> DataFrame:
 
     Candidates are ordered by how many of the buyer's items have them as a companion
     (``supporting_items``), then by the baskets that hold both, then by item.
+
+    Each of a buyer's items goes to the buyer's task once, as one row with all its companions.
+    There the companions are listed, added up and ranked without being sent again.
     """
     held = materialize(lines.select(USER, ITEM).na.drop().distinct(), "items-of-buyers")
-    offer = F.collect_list(F.struct("companion_id", "baskets_together")).alias("offers")
+    offer = F.collect_list(F.struct(F.col("companion_id").alias(ITEM), "baskets_together")).alias("offers")
     offers = companions(lines, best).groupBy(ITEM).agg(offer)
     offers = offers.join(held.groupBy(ITEM).agg(F.count("*").alias("buyers")), ITEM)
+    rows = held.count()
+    parts = max(shuffle_partitions(held.sparkSession), -(-rows * (best + 1) // PART_ROWS))
     # A popular item's buyers stay where they are; its few companions are sent to them.
-    offered = attach_per_key(held, offers, ITEM, "buyers", held.count()).select(USER, F.inline("offers"))
-    candidates = offered.groupBy(USER, F.col("companion_id").alias(ITEM)).agg(
-        F.count("*").alias("supporting_items"), F.sum("baskets_together").alias("baskets_together")
+    offered = attach_per_key(held, offers, ITEM, "buyers", rows).repartition(parts, USER)
+    # The item itself is listed without baskets, to tell what the buyer has. Companions have
+    # companions themselves, so no item that could be recommended is missing here.
+    itself = F.struct(ITEM, F.lit(None).cast("bigint").alias("baskets_together"))
+    candidates = offered.select(USER, F.inline(F.concat("offers", F.array(itself)))).groupBy(USER, ITEM).agg(
+        F.count("baskets_together").alias("supporting_items"), F.sum("baskets_together").alias("baskets_together"), F.count("*").alias("listed")
     )
     order = Window.partitionBy(USER).orderBy(F.desc("supporting_items"), F.desc("baskets_together"), ITEM)
-    ranked = candidates.join(held, [USER, ITEM], "left_anti").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    ranked = candidates.where("listed = supporting_items").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return ranked.select(USER, F.col("rank").cast("bigint").alias("rank"), ITEM, "supporting_items", "baskets_together")
 
 

@@ -45,3 +45,25 @@ def test_a_huge_basket_gives_few_pairs_per_item(spark):
     none = spark.createDataFrame([], "a long, b long, n long")
     sizes = bought.groupBy("buyer", "day").agg({"item": "count"}).withColumnRenamed("count(item)", "items")
     assert baskets._best_pairs(none, bought, sizes, best=5, large=100).count() == 2000
+
+
+def test_recommendations_send_companions_to_a_buyer_once(spark):
+    rng = random.Random(2)
+    # Made-up purchases: forty buyers on three days, and one item that is only bought alone.
+    bought = [(rng.randint(1, 40), rng.randint(1, 25), rng.randint(1, 3)) for _ in range(400)] + [(41, 99, 1), (1, 99, 9)]
+    lines = spark.createDataFrame([(user, item, "x", 1.0, 1, datetime(2024, 1, day)) for user, item, day in bought], PURCHASE_SCHEMA)
+    offers: dict = {}
+    for item, _, companion, together, _ in baskets.companions(lines).collect():
+        offers.setdefault(item, []).append((companion, together))
+    expected = []
+    for buyer in range(1, 42):
+        items = {item for user, item, _ in bought if user == buyer}
+        support, together = Counter(), Counter()
+        for companion, n in (offer for item in items for offer in offers.get(item, []) if offer[0] not in items):
+            support[companion] += 1
+            together[companion] += n
+        best = sorted((-support[item], -together[item], item) for item in support)[:5]
+        expected += [(buyer, rank, item, -s, -n) for rank, (s, n, item) in enumerate(best, 1)]
+    found = baskets.recommend(lines)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert baskets.recommend(lines)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user_id") == 1
