@@ -1,9 +1,9 @@
-"""Adaptive range coding of token ids with mixed context predictions.
+"""Range coding of token ids with mixed context predictions.
 
-Ids are coded in blocks that share nothing, so any block can be decoded alone.
-Within a block three models predict the next id. Orders 2 and 1 name the id that
-last followed the same two ids or the same one. Order 0 is the distribution of the
-ids seen so far. The models share the range: the one or two named ids get as much
+Ids are coded in blocks that share nothing but the frequencies of all ids, so any
+block can be decoded alone. Three models predict the next id. Orders 2 and 1 name the
+id that last followed the same two ids or the same one in this block. Order 0 follows
+the frequencies, or the ids seen so far if none are given. The models share the range: the one or two named ids get as much
 of it as names of the same standing have earned by coming true in this block, and
 order 0 divides the rest. The decoder follows the same steps.
 
@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Blocks coded together at most, and the places in their order-0 distributions, which bound memory.
-LANES, PLACES = 512, 1 << 23
+#: Blocks coded together at most.
+LANES = 2048
 #: Contexts remembered per order and block, and how often in a row a name came true, up to a limit.
-CONTEXTS, STANDINGS = 1 << 12, 8
+CONTEXTS, STANDINGS = 1 << 11, 8
 #: A name's share is kept in 16 bits, moves by a sixteenth of the way, and stays between these.
 LEAST, MOST, PACE = 1 << 10, 62 << 10, 4
 #: Bits in which the models' shares are coded.
@@ -31,14 +31,14 @@ U = np.uint64
 WORD, MASK, LOW = U(32), U(0xFFFFFFFF), U(1 << 32)
 
 
-def lanes(vocabulary: int) -> int:
-    """How many blocks of ids below ``vocabulary`` are coded together."""
-    return max(1, min(LANES, PLACES >> place_bits(vocabulary)))
-
-
-def place_bits(vocabulary: int) -> int:
-    """Order 0 gives each id one place at least of two to this power."""
-    return max(12, int(vocabulary).bit_length() + 1)
+def frequencies(counts: np.ndarray, bits: int = 16) -> np.ndarray:
+    """Counts of ids, along the last axis, scaled to a sum of two to the power of ``bits``,
+    or more if there are many ids, with one at least for each id."""
+    known = counts.shape[-1]
+    free = (1 << max(bits, known.bit_length() + 1)) - known
+    scaled = counts * free // np.maximum(counts.sum(axis=-1, keepdims=True), 1) + 1
+    scaled[..., 0] += free + known - scaled.sum(axis=-1)
+    return scaled
 
 
 def _stretches(steps: int) -> Iterator[tuple[int, int]]:
@@ -52,80 +52,88 @@ def _stretches(steps: int) -> Iterator[tuple[int, int]]:
 class Mixer:
     """Predictions of all lanes for their next id; row 0 of each pair is order 1, row 1 order 2."""
 
-    def __init__(self, count: int, vocabulary: int):
-        self.bits = place_bits(vocabulary)
+    def __init__(self, count: int, vocabulary: int, frequency: np.ndarray | None):
+        self.counts = np.zeros((count, vocabulary), dtype=np.int64) if frequency is None else None
+        self.arrange(frequencies(self.counts, 12) if frequency is None else frequency[None].astype(np.int64))
         self.total_bits = U(self.bits + SHARE_BITS)
-        self.vocabulary = vocabulary
-        self.rows = np.arange(count) * (vocabulary + 1)
-        self.counts = np.zeros((count, vocabulary), dtype=np.int64)
+        # Lanes have order-0 tables of their own while they count their ids, and share one otherwise.
+        table = np.arange(count) * (frequency is None)
+        self.rows, self.places = table * vocabulary, table << self.bits
         pair = np.arange(2 * count).reshape(2, count)
         self.contexts, self.standings = pair * CONTEXTS, pair * STANDINGS
         self.names = np.zeros(2 * count * CONTEXTS, dtype=np.int32)
-        self.earned = np.full(2 * count * STANDINGS, 1 << 14, dtype=np.int32)
+        self.earned = np.full(2 * count * STANDINGS, 1 << 14, dtype=np.int64)
         self.last = np.zeros(count, dtype=np.int64)
-        self.context = np.zeros((2, count), dtype=np.int64)
-
-    def recount(self, seen: np.ndarray) -> np.ndarray:
-        """Take in the ids of a stretch (a row per step) and return the places per lane and id."""
-        where = (seen + np.arange(len(self.rows)) * self.vocabulary).ravel()
-        self.counts += np.bincount(where, minlength=self.counts.size).reshape(self.counts.shape)
-        free = (1 << self.bits) - self.vocabulary
-        places = self.counts * free // max(int(self.counts[0].sum()), 1) + 1
-        places[:, 0] += (1 << self.bits) - places.sum(axis=1)
-        ends = np.zeros((len(places), self.vocabulary + 1), dtype=np.int32)
-        np.cumsum(places, axis=1, out=ends[:, 1:])
-        self.ends = ends.reshape(-1)
-        return places
+        self.at = self.contexts.copy()
+
+    def arrange(self, places: np.ndarray) -> None:
+        """Lay out the order-0 places, given for each id in one row per table."""
+        self.bits = int(places[0].sum()).bit_length() - 1
+        self.sizes, self.starts = places.ravel(), (np.cumsum(places, axis=1) - places).ravel()
+
+    def recount(self, seen: np.ndarray) -> None:
+        """Take in the ids of a stretch (a row per step), unless the frequencies are given."""
+        if self.counts is not None and len(seen):
+            where = (seen + self.rows).ravel()
+            self.counts += np.bincount(where, minlength=self.counts.size).reshape(self.counts.shape)
+            self.arrange(frequencies(self.counts, 12))
+
+    def owners(self, vocabulary: int) -> np.ndarray:
+        """The id of every order-0 place, table after table."""
+        return np.repeat(np.arange(len(self.sizes)) % vocabulary, self.sizes)
 
     def predict(self) -> None:
         """Look up the named ids and divide the range between the models."""
-        self.at = self.contexts + self.context
-        entry = self.names[self.at]
+        entry = self.names.take(self.at).astype(np.int64)
         self.named, self.run = entry >> 3, entry & (STANDINGS - 1)
         self.standing = self.standings + self.run
-        self.trust = self.earned[self.standing]
+        self.trust = self.earned.take(self.standing)
         self.second = self.trust[1] >> (16 - SHARE_BITS)
         rest = (1 << SHARE_BITS) - self.second
         self.first = rest * self.trust[0] >> 16
-        self.rest = (rest - self.first).astype(np.int64)
-        self.both = self.first + self.second
+        self.rest = rest - self.first
+        self.both = self.first + self.second << self.bits
 
     def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's id starts in the range, and its size there."""
         self.right = right = self.named == ids
-        at = self.rows + ids
-        start = self.ends[at]
-        size = (self.ends[at + 1] - start) * self.rest
-        start = start * self.rest + (self.both.astype(np.int64) << self.bits)
-        named = (right[0] * self.first + right[1] * self.second).astype(np.int64) << self.bits
-        hit = named > 0
-        begin = np.where(right[1], 0, self.second).astype(np.int64) << self.bits
-        return np.where(hit, begin, start).view(U), np.where(hit, named, size).view(U)
+        at = ids + self.rows
+        start = self.starts.take(at) * self.rest + self.both
+        size = self.sizes.take(at) * self.rest
+        hit = np.flatnonzero(right[0] | right[1])
+        one, two = right[0][hit], right[1][hit]
+        start[hit] = np.where(two, 0, self.second[hit]) << self.bits
+        size[hit] = one * self.first[hit] + two * self.second[hit] << self.bits
+        return start.view(U), size.view(U)
 
     def find(self, target: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """The id that holds ``target`` in each lane; ``owners`` names the id of every order-0 place."""
-        beyond = target - (self.both.astype(np.int64) << self.bits)
-        place = np.maximum(beyond / self.rest, 0).astype(np.int64)
-        ids = owners[np.arange(len(place)), place]
-        ids = np.where(beyond < 0, self.named[0], ids)
-        return np.where(target < self.second.astype(np.int64) << self.bits, self.named[1], ids).astype(np.int64)
+        """The id that holds ``target`` in each lane; ``owners`` are those of :meth:`owners`."""
+        beyond = target - self.both
+        place = (beyond / self.rest).astype(np.int64)
+        ids = owners.take(place + self.places, mode="clip")
+        hit = np.flatnonzero(beyond < 0)
+        two = target[hit] < self.second[hit] << self.bits
+        ids[hit] = np.where(two, self.named[1][hit], self.named[0][hit])
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
         """Adapt to the ids that came, after :meth:`share` was asked for them."""
-        goal = self.right * np.int32(MOST - LEAST) + np.int32(LEAST)
+        goal = self.right * (MOST - LEAST) + LEAST
         self.earned[self.standing] = self.trust + (goal - self.trust >> PACE)
         self.names[self.at] = (ids << 3) | self.right * np.minimum(self.run + 1, STANDINGS - 1)
         own = ids * 40503
-        self.context[0] = own >> 4
-        self.context[1] = own + self.last * 30011 >> 5
-        self.context &= CONTEXTS - 1
+        self.at[0] = own >> 4
+        self.at[1] = own + self.last * 30011 >> 5
+        self.at &= CONTEXTS - 1
+        self.at += self.contexts
         self.last = ids
 
 
-def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """Code each row of a two-dimensional array of ids below ``vocabulary`` as a block of its own."""
+def encode_blocks(ids: np.ndarray, vocabulary: int, frequency: np.ndarray | None = None) -> list[bytes]:
+    """Code each row of a two-dimensional array of ids below ``vocabulary`` as a block of its
+    own, by the :func:`frequencies` of all ids if given."""
     count, steps = ids.shape
-    mixer, columns = Mixer(count, vocabulary), np.ascontiguousarray(ids.T.astype(np.int64))
+    mixer, columns = Mixer(count, vocabulary, frequency), np.ascontiguousarray(ids.T.astype(np.int64))
     low, span = np.zeros(count, dtype=U), np.full(count, ~U(0))
     # Words hold carries above their 32 bits until the end; the first word only takes a carry.
     words, used = np.zeros((count, steps + 4), dtype=U), np.zeros(count, dtype=np.int64)
@@ -157,24 +165,25 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
     return [row[1 : n + 1].astype("<u4").tobytes() for row, n in zip(words, used, strict=True)]
 
 
-def decode_blocks(blocks: list[bytes], steps: int, vocabulary: int) -> np.ndarray:
+def decode_blocks(blocks: list[bytes], steps: int, vocabulary: int, frequency: np.ndarray | None = None) -> np.ndarray:
     """The ids of blocks of ``steps`` ids each, one row per block."""
     count = len(blocks)
-    mixer, ids = Mixer(count, vocabulary), np.empty((steps, count), dtype=np.int64)
+    mixer, ids = Mixer(count, vocabulary, frequency), np.empty((steps, count), dtype=np.int64)
     words = np.zeros((count, max(steps + 4, max(map(len, blocks)) // 4)), dtype="<u4")
     for row, block in zip(words, blocks, strict=True):
         row[: len(block) // 4] = np.frombuffer(block, dtype="<u4")
     code, span = words[:, 0].astype(U) << WORD | words[:, 1], np.full(count, ~U(0))
-    used, most = np.full(count, 2), (1 << int(mixer.total_bits)) - 1
-    every = np.tile(np.arange(vocabulary, dtype=np.int32), count)
+    used, most = np.full(count, 2), U((1 << int(mixer.total_bits)) - 1)
     seen = ids[:0]
     for begin, end in _stretches(steps):
-        owners = np.repeat(every, mixer.recount(seen).ravel()).reshape(count, -1)
+        mixer.recount(seen)
         seen = ids[begin:end]
+        if begin == 0 or frequency is None:
+            owners = mixer.owners(vocabulary)
         for step in range(begin, end):
             mixer.predict()
             unit = span >> mixer.total_bits
-            target = np.minimum(code // unit, U(most)).view(np.int64)
+            target = np.minimum(code // unit, most).view(np.int64)
             column = ids[step] = mixer.find(target, owners)
             start, size = mixer.share(column)
             code -= start * unit

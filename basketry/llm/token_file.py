@@ -1,9 +1,9 @@
 """Token files: range-coded ids of a corpus in document order.
 
 A token file is a folder of Parquet files. Each row holds a run of whole
-documents: their ids and token counts, the token ids that occur in the run, and
-the tokens, as places in that list, in range-coded blocks, each with its length
-and a CRC-32 of its ids. Runs are numbered by ``shard``
+documents: their ids and token counts, the token ids that occur in the run with
+their frequencies, and the tokens, as places in that list, in range-coded blocks,
+each with its length and a CRC-32 of its ids. Runs are numbered by ``shard``
 and ``run``; documents ascend by id over all runs. A reader needs only the rows
 of the documents it wants, and a damaged block is noticed when it is read.
 """
@@ -19,40 +19,43 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.range_coder import MAX_BLOCK, decode_blocks, encode_blocks, lanes
+from basketry.llm.range_coder import LANES, MAX_BLOCK, decode_blocks, encode_blocks, frequencies
 from basketry.llm.token_ids import sliced, word_encoder
 
 BLOCK = pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())])
 FORMAT = (
-    "shard int, run int, vocabulary array<int>, doc_ids array<long>, sizes array<long>, steps int, "
+    "shard int, run int, vocabulary map<int,int>, doc_ids array<long>, sizes array<long>, steps int, "
     "blocks array<struct<n:int,crc32:long,data:binary>>"
 )
 MIN_BLOCK = 1024
+#: Ids in runs that are too short to gain from the frequencies of their ids.
+SHORT_RUN = 1 << 14
 
 
 def pack_run(ids: np.ndarray) -> tuple[np.ndarray, int, list[dict]]:
-    """A run's vocabulary, its block length, and its coded blocks (the last one is padded)."""
-    present = np.bincount(ids) > 0
-    vocabulary, place = np.flatnonzero(present), np.cumsum(present) - 1
-    together = lanes(len(vocabulary))
-    steps = int(np.clip(-(-len(ids) // together), MIN_BLOCK, MAX_BLOCK))
+    """A run's vocabulary (ids and their frequencies, 0 in short runs), its block length, and
+    its coded blocks (the last one is padded)."""
+    counts = np.bincount(ids)
+    known, place = np.flatnonzero(counts), np.cumsum(counts > 0) - 1
+    frequency = frequencies(counts[known]) if len(ids) > SHORT_RUN else None
+    steps = int(np.clip(-(-len(ids) // LANES), MIN_BLOCK, MAX_BLOCK))
     rows = np.zeros((-(-len(ids) // steps), steps), dtype="<u4")
     rows.reshape(-1)[: len(ids)] = place[ids]
     blocks = []
-    for at in range(0, len(rows), together):
-        for row, data in enumerate(encode_blocks(rows[at : at + together], len(vocabulary)), at):
+    for at in range(0, len(rows), LANES):
+        for row, data in enumerate(encode_blocks(rows[at : at + LANES], len(known), frequency), at):
             own = ids[row * steps : (row + 1) * steps]
             blocks.append({"n": len(own), "crc32": zlib.crc32(own), "data": data})
-    return vocabulary, steps, blocks
+    return np.column_stack([known, np.zeros_like(known) if frequency is None else frequency]), steps, blocks
 
 
-def unpack_run(vocabulary: list[int], steps: int, blocks: list[dict]) -> np.ndarray:
+def unpack_run(vocabulary: list[tuple[int, int]], steps: int, blocks: list[dict]) -> np.ndarray:
     """The ids of a run; raises ``ValueError`` when a block's checksum differs."""
-    known, out = np.array(vocabulary, dtype="<u4"), [np.zeros(0, dtype="<u4")]
-    together = lanes(len(known))
-    for at in range(0, len(blocks), together):
-        part = blocks[at : at + together]
-        for row, block in zip(decode_blocks([b["data"] for b in part], steps, len(known)), part, strict=True):
+    known, frequency = np.array(vocabulary, dtype="<u4").reshape(-1, 2).T.copy()
+    shared, out = frequency if frequency.any() else None, [np.zeros(0, dtype="<u4")]
+    for at in range(0, len(blocks), LANES):
+        part = blocks[at : at + LANES]
+        for row, block in zip(decode_blocks([b["data"] for b in part], steps, len(known), shared), part, strict=True):
             ids = known[np.minimum(row[: block["n"]], len(known) - 1)]
             if zlib.crc32(ids) != block["crc32"]:
                 raise ValueError("a token block does not match its checksum")
@@ -77,7 +80,8 @@ def write_tokens(
             vocabulary, steps, blocks = pack_run(ids)
             row = [
                 pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([run], pa.int32()),
-                pa.array([vocabulary], pa.list_(pa.int32())), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                pa.array([list(map(tuple, vocabulary.tolist()))], pa.map_(pa.int32(), pa.int32())),
+                pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
                 pa.array([np.diff(offsets)], pa.list_(pa.int64())), pa.array([steps], pa.int32()), pa.array([blocks], pa.list_(BLOCK)),
             ]
             yield pa.record_batch(row, names=["shard", "run", "vocabulary", "doc_ids", "sizes", "steps", "blocks"])

@@ -5,6 +5,11 @@ word, so a text's ids are the ids of its words in order. Encoding distinct words
 and looking the rest up gives the library's own ids for a fraction of the work.
 Texts in which a space lies inside or at the end of longer white space are
 encoded whole, as there the tokenizer may treat white space as one unit.
+
+Tokenizers of the library also part letters from a sentence's marks and line end
+after them. Distinct words are cut there once more, as ``end,``, ``end.`` and
+``end.\\nNext`` are many words of few parts. Tokenizers that ignore case get ASCII
+words in lower case.
 """
 
 from __future__ import annotations
@@ -12,7 +17,9 @@ from __future__ import annotations
 import functools
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +33,9 @@ SLICE_BYTES = 10_000_000
 CUT = "\ue000"
 WHITE = r"[\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]"
 UNSURE = f"{WHITE} (?:{WHITE}|$)|{CUT}"
+#: Places after Latin letters where tokenizers cut: around marks with one line end, and before marks.
+LETTER = "([A-Za-zÀ-ÖØ-öø-ɏ])"
+LINE_END, MARK = rf"{LETTER}([.,;:!?]*\n){LETTER}", rf"{LETTER}([.,;:!?])"
 
 
 @functools.cache
@@ -47,11 +57,18 @@ class WordEncoder(ABC):
         """Ids of each text as little-endian 32-bit integers."""
 
     def _words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        fresh = dict(zip(new, self.encode_new(new), strict=True)) if new else {}
-        found = [self.known.get(w) if w in self.known else fresh[w] for w in words]
+        found = list(map(self.known.get, words))
+        new = [w for w, ids in zip(words, found, strict=True) if ids is None]
+        if not new:
+            return found
+        fresh = dict(zip(new, self.encode_new(new), strict=True))
         self.remember(new, fresh)
-        return found
+        return [fresh[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+
+    def distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in a row, and how many each has."""
+        ids = self._words(words.to_pylist())
+        return np.frombuffer(b"".join(ids), dtype="<u4"), np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
 
     def remember(self, words: list[str], ids: dict[str, bytes]) -> None:
         """Keep the ids of new words while there is room."""
@@ -65,15 +82,7 @@ class WordEncoder(ABC):
         whole = pc.match_substring_regex(texts, UNSURE)
         marked = pc.if_else(whole, texts, pc.replace_substring(texts, " ", f"{CUT} "))
         marked = pc.if_else(whole, "", marked)
-        parts = pc.split_pattern(marked, CUT)
-        words = pc.dictionary_encode(parts.flatten())
-        ids = self._words(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        table, starts = np.frombuffer(b"".join(ids), dtype="<u4"), np.cumsum(sizes) - sizes
-        index = words.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[index])])
-        cuts = ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
-        flat = table[np.repeat(starts[index] - ends[:-1], sizes[index]) + np.arange(ends[-1])]
+        flat, cuts = joined(marked, self.distinct)
 
         lengths = np.diff(cuts)
         if end_id is None and not pc.any(whole).as_py():
@@ -96,6 +105,18 @@ class WordEncoder(ABC):
         return out, offsets
 
 
+def joined(marked: pa.Array, distinct: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts marked with :data:`CUT`, put together from those of their ``distinct``
+    parts, and the texts' offsets in them."""
+    parts = pc.split_pattern(marked, CUT)
+    words = pc.dictionary_encode(parts.flatten())
+    table, sizes = distinct(words.dictionary)
+    starts, index = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes[index])])
+    flat = table[np.repeat(starts[index] - ends[:-1], sizes[index]) + np.arange(ends[-1])]
+    return flat, ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+
+
 class LibraryEncoder(WordEncoder):
     """Ids of the ``tokenizers`` library; strings of special tokens are plain text."""
 
@@ -106,10 +127,30 @@ class LibraryEncoder(WordEncoder):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        normalizer, added = self.tokenizer.normalizer, self.tokenizer.get_added_tokens_decoder().values()
+        self.caseless = (
+            normalizer is not None and normalizer.normalize_str(ascii_letters) == ascii_lowercase * 2 and all(t.special for t in added)
+        )
 
     def encode_new(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        ids = [e.ids for e in found]
+        ends = np.cumsum([0, *map(len, ids)]) * 4
+        flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=ends[-1] // 4).tobytes()
+        return [flat[a:b] for a, b in pairwise(ends.tolist())]
+
+    def distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, each put together from parts that the tokenizer keeps apart."""
+        marked = pc.replace_substring_regex(words, LINE_END, rf"\1{CUT}\2{CUT}\3")
+        marked = pc.replace_substring_regex(marked, MARK, rf"\1{CUT}\2")
+        flat, cuts = joined(marked, self._any_case if self.caseless else super().distinct)
+        return flat, np.diff(cuts)
+
+    def _any_case(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct parts, looked up in lower case where they are ASCII."""
+        lower = pc.if_else(pc.string_is_ascii(parts), pc.ascii_lower(parts), parts)
+        flat, cuts = joined(lower, super().distinct)
+        return flat, np.diff(cuts)
 
 
 def sliced(batch: pa.RecordBatch, text_col: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -9,13 +9,15 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from basketry.llm import byte_bpe, exact_dedup, hnsw, packing, simhash, token_file, token_totals, url_filter
 from basketry.llm.locators import with_locator
-from basketry.llm.range_coder import decode_blocks, encode_blocks
+from basketry.llm.range_coder import decode_blocks, encode_blocks, frequencies
+from basketry.llm.token_ids import LibraryEncoder
 from basketry.session import scratch_path
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -179,6 +181,28 @@ def test_range_coder_adapts_to_new_ids_within_a_block():
     assert third - second < 0.7 * (second - first)
 
 
+def test_short_blocks_gain_from_shared_frequencies():
+    ids = np.minimum(np.random.default_rng(3).geometric(0.01, (6, 1500)), 2000) - 1
+    shared = frequencies(np.bincount(ids.ravel(), minlength=2000))
+    blocks = encode_blocks(ids, 2000, shared)
+    assert (decode_blocks(blocks[2:], 1500, 2000, shared) == ids[2:]).all()
+    assert sum(map(len, blocks)) < 0.95 * sum(map(len, encode_blocks(ids, 2000)))
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_share_the_ids_of_their_parts(name):
+    encoder = LibraryEncoder(os.path.join(TOKENIZERS, name))
+    marked = [word + mark for word in ("end", "next", "last", "first", "one") for mark in ("", ",", ".", "!", ".\nend", ";\nnext")]
+    encoder.encode(pa.array(marked))
+    assert len(encoder.known) == 10
+    # Texts made up for places where a cut or a change of case could matter.
+    odd = ["J\u030c. A\u030a,b", "a.\n\nB it's IT'S. e\u0301.x", "a\nb\nC\n.d", "x.=\u0338 \u0130I. \u03a3\u03a3, 1.5,A", "<|ENDOFTEXT|>.a <|endoftext|>", "a\r\nb?!\n c"]
+    ids, offsets = encoder.encode(pa.array(marked + odd))
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in marked + odd]
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)] == want
+
+
 def test_damaged_block_is_noticed():
     vocabulary, steps, blocks = token_file.pack_run(np.arange(3000, dtype="<u4"))
     blocks[0]["data"] = b"\x00" * len(blocks[0]["data"])
